@@ -96,3 +96,13 @@ def reuse(df: DataFrame, enabled: bool = True, level: StorageLevel = StorageLeve
         yield kept
     finally:
         kept.unpersist()
+
+
+def matching_files(ranges: DataFrame, lo, hi) -> list[str]:
+    """Files whose key range meets [lo, hi] (files with only NULL keys never do).
+
+    Only file paths reach the driver: one short string per data file, like
+    the file listing Spark itself keeps for every table it reads.
+    """
+    meets = ranges.where((F.col("lo") <= F.lit(hi)) & (F.col("hi") >= F.lit(lo)))
+    return [r.file for r in meets.select("file").collect()]
