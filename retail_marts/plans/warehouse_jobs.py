@@ -10,6 +10,7 @@ back from the catalog.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 from dataclasses import dataclass, field
 from typing import Callable
@@ -101,10 +102,13 @@ class MartWrite:
 
 
 def build_marts(wh: Warehouse, names=tuple(MART_BUILDERS)) -> None:
-    for name in names:
-        mart = MartWrite(wh, name)
-        mart.write()
-        mart.publish()
+    """Write the marts side by side (they are independent), then publish each."""
+    writes = [MartWrite(wh, name) for name in names]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w.write) for w in writes]:
+            done.result()
+    for w in writes:
+        w.publish()
 
 
 def gates(wh: Warehouse) -> list[GateResult]:
