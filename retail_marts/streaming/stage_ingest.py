@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from retail_marts.schemas import DATASETS
 from retail_marts.sources.csv_load import LOADED, REJECTED
 from retail_marts.sources.files import committed, exists
-from retail_marts.sources.ingest import classify_stage_lines, write_load
+from retail_marts.sources.ingest import STORED_LINE_DDL, classify_stage_lines, write_load
 from retail_marts.sources.stage import number_lines, text_with_origin
 
 REPORT_DDL = "dataset string, file_name string, data_lines bigint, loaded_rows bigint, rejected_rows bigint"
@@ -62,7 +62,7 @@ class BatchLoader:
             return
         with number_lines(batch, self.stage_root) as lines:
             write_load(classify_stage_lines(lines, self.dataset), out, mode="overwrite")
-            stored = spark.read.parquet(out).groupBy("file_name").agg(
+            stored = spark.read.schema(STORED_LINE_DDL).parquet(out).groupBy("file_name").agg(
                 F.count(F.when(F.col("load_status") == LOADED, 1)).alias("loaded_rows"),
                 F.count(F.when(F.col("load_status") == REJECTED, 1)).alias("rejected_rows"),
             )
