@@ -32,4 +32,4 @@ def calendar_columns(day: Column) -> list[Column]:
 
 def month_label(year: Column, month: Column) -> Column:
     """'YYYY-MM' with a two-digit month; NULL when either part is NULL."""
-    return F.format_string("%04d-%02d", year, month)
+    return F.when(year.isNotNull() & month.isNotNull(), F.format_string("%04d-%02d", year, month))

@@ -29,6 +29,7 @@ from retail_marts.sources.files import committed, exists
 from retail_marts.sources.ingest import STORED_LINE_DDL, classify_stage_lines, write_load
 from retail_marts.sources.stage import number_lines, text_with_origin
 
+MAX_FILE_AGE = "36500d"
 REPORT_DDL = "dataset string, file_name string, data_lines bigint, loaded_rows bigint, rejected_rows bigint"
 
 
@@ -91,7 +92,9 @@ def start(
     ``files_per_batch``) and stops; otherwise the query keeps running and picks
     up new files every ``processing_time``.
     """
-    reader = spark.readStream.format("text")
+    # every file counts however old its modification time (the source's
+    # default ignores files a week older than the newest one seen)
+    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = text_with_origin(reader.load(f"{stage_root.rstrip('/')}/{dataset}"))

@@ -82,3 +82,12 @@ def test_ranking_ties_break_on_name_null_last(spark):
     dim = spark.createDataFrame([("p1", "b"), ("p2", "a"), ("p4", "z")], "product_id string, product_category_name string")
     got = [(r.rank, r.product_category_name, r.revenue) for r in reports.top_categories(fact, dim, 3).orderBy("rank").collect()]
     assert got == [(1, "a", 5.0), (2, "b", 5.0), (3, None, 5.0)]
+
+
+def test_month_label_is_null_for_null_month(spark):
+    from pyspark.sql import functions as F
+
+    from retail_marts.functions.dates import month_label
+
+    df = spark.createDataFrame([(2017, 6), (None, None)], "y int, m int")
+    assert sorted(r.l or "" for r in df.select(month_label(F.col("y"), F.col("m")).alias("l")).collect()) == ["", "2017-06"]
