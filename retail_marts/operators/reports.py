@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.functions.money import money_sum, partial_sum, to_amount
+from retail_marts.functions.money import money, money_sum, partial_sum, to_amount
 from retail_marts.operators.star import on_calendar
 
 JUNE_2017 = ("2017-06-01", "2017-06-30")
@@ -235,3 +235,114 @@ def payment_totals_by_type(stg_payments: DataFrame) -> DataFrame:
         F.avg("payment_installments").alias("avg_installments"),
         F.count_distinct("order_id").alias("order_count"),
     )
+
+
+# -- further analysis of the same marts ----------------------------------------------
+
+
+def payment_reconciliation(fact: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Per order: item charges (price + freight) against staged payments.
+
+    Both sides are reduced to one row per order_id before the full outer
+    join, so the join meets two aggregates already partitioned on its key.
+    status is 'matched', 'overpaid' or 'underpaid' by the exact difference,
+    'unpaid' for fact orders without payment rows, 'unknown' when the payment
+    rows carry no amount, and 'no_items' for payments of orders absent from
+    the fact.
+    """
+    charged = fact.groupBy("order_id").agg(
+        F.sum(F.coalesce(money("price"), F.lit(0)) + F.coalesce(money("freight_value"), F.lit(0))).alias("_charged")
+    )
+    paid = stg_payments.groupBy("order_id").agg(
+        money_sum("payment_value").alias("_paid"), F.count(F.lit(1)).alias("_payments")
+    )
+    both = charged.join(paid, "order_id", "full")
+    difference = F.col("_paid") - F.col("_charged")
+    status = (
+        F.when(F.col("_charged").isNull(), F.lit("no_items"))
+        .when(F.col("_payments").isNull(), F.lit("unpaid"))
+        .when(F.col("_paid").isNull(), F.lit("unknown"))
+        .when(difference > 0, F.lit("overpaid"))
+        .when(difference < 0, F.lit("underpaid"))
+        .otherwise(F.lit("matched"))
+    )
+    return both.select(
+        "order_id",
+        to_amount("_charged").alias("charged"),
+        to_amount("_paid").alias("paid"),
+        to_amount(difference).alias("difference"),
+        status.alias("status"),
+    )
+
+
+def late_delivery_rate_by_state(stg_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Delivered and late orders per customer state and purchase month.
+
+    An order is late when its delivery date is after its promised date.
+    Orders are first counted per customer_id, then joined to the customer
+    rows of that id (unmatched ids under a NULL state).
+    """
+    delivered = stg_orders.where(F.col("delivered_ts").isNotNull())
+    late = F.col("delivered_ts").cast("date") > F.col("estimated_delivery_ts").cast("date")
+    per_customer = delivered.groupBy(
+        "customer_id",
+        F.year("purchase_ts").alias("year"),
+        F.month("purchase_ts").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(late, 1)).alias("_late"))
+    states = dim_customer.select("customer_id", "customer_state")
+    totals = (
+        per_customer.join(states, "customer_id", "left")
+        .groupBy("customer_state", "year", "month")
+        .agg(F.sum("_n").alias("delivered_orders"), F.sum("_late").alias("late_orders"))
+    )
+    return totals.select(
+        "customer_state",
+        "year",
+        "month",
+        "delivered_orders",
+        "late_orders",
+        (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
+    )
+
+
+def repeat_customer_share(stg_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per month of a person's first purchase: new persons and those who ordered again.
+
+    A person is a customer_unique_id; orders reach it through every customer
+    row of their customer_id. Orders of ids without a person are left out.
+    """
+    people = dim_customer.select("customer_id", "customer_unique_id").distinct()
+    orders = stg_orders.select("order_id", "customer_id", "purchase_ts").join(people, "customer_id", "inner")
+    per_person = orders.groupBy("customer_unique_id").agg(
+        F.min("purchase_ts").alias("_first"), F.count_distinct("order_id").alias("_orders")
+    )
+    cohorts = per_person.where(F.col("_first").isNotNull()).groupBy(
+        F.year("_first").alias("year"), F.month("_first").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("new_customers"),
+        F.count(F.when(F.col("_orders") > 1, 1)).alias("repeat_customers"),
+    )
+    return cohorts.withColumn("repeat_share", F.col("repeat_customers") / F.col("new_customers"))
+
+
+def seller_state_revenue(fact: DataFrame, raw_sellers: DataFrame) -> DataFrame:
+    """Revenue, item rows and distinct sellers by the seller's state.
+
+    Sellers are taken from the loaded sellers table (non-NULL ids, distinct
+    (seller_id, seller_state) pairs, so a seller listed with two states counts
+    in both). The fact is first reduced to one row per seller, so the seller
+    holding a tenth of all items is a single row before the join.
+    """
+    per_seller = fact.groupBy("seller_id").agg(
+        money_sum("price").alias("_rev"), F.count(F.lit(1)).alias("_items")
+    )
+    sellers = raw_sellers.where(F.col("seller_id").isNotNull()).select("seller_id", "seller_state").distinct()
+    return (
+        per_seller.join(sellers, "seller_id", "left")
+        .groupBy("seller_state")
+        .agg(
+            to_amount(partial_sum("_rev")).alias("revenue"),
+            F.sum("_items").alias("item_rows"),
+            F.count_distinct("seller_id").alias("sellers"),
+        )
+    )

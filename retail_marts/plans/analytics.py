@@ -230,3 +230,26 @@ def approx_spend_customers(
     spark: SparkSession, raw_dir: str, start: str = JUNE_2017[0], end: str = JUNE_2017[1]
 ) -> DataFrame:
     return approx.approx_spend_customers(models(spark, raw_dir).fact, start, end)
+
+
+# -- further analysis ------------------------------------------------------------
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = models(spark, raw_dir)
+    return reports.payment_reconciliation(m.fact, m.stg_payments)
+
+
+def late_delivery_rate_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = models(spark, raw_dir)
+    return reports.late_delivery_rate_by_state(m.stg_orders, m.dim_customer)
+
+
+def repeat_customer_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = models(spark, raw_dir)
+    return reports.repeat_customer_share(m.stg_orders, m.dim_customer)
+
+
+def seller_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = models(spark, raw_dir)
+    return reports.seller_state_revenue(m.fact, RawTables(spark, raw_dir).sellers)

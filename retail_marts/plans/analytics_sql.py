@@ -265,3 +265,66 @@ SELECT payment_type, count(*) AS payment_rows, sum(payment_value) AS total_value
        avg(payment_installments) AS avg_installments, count(DISTINCT order_id) AS order_count
 FROM stg_payments GROUP BY payment_type
 """)
+
+PAYMENT_RECONCILIATION_SQL = _q("""
+SELECT COALESCE(c.order_id, p.order_id) AS order_id, c.charged, p.paid, p.paid - c.charged AS difference,
+       CASE WHEN c.order_id IS NULL THEN 'no_items' WHEN p.order_id IS NULL THEN 'unpaid'
+            WHEN p.paid IS NULL THEN 'unknown'
+            WHEN round(p.paid - c.charged, 6) > 0 THEN 'overpaid'
+            WHEN round(p.paid - c.charged, 6) < 0 THEN 'underpaid' ELSE 'matched' END AS status
+FROM (SELECT order_id, sum(COALESCE(price, 0) + COALESCE(freight_value, 0)) AS charged
+      FROM fact_orders GROUP BY order_id) c
+FULL JOIN (SELECT order_id, sum(payment_value) AS paid FROM stg_payments GROUP BY order_id) p
+  ON c.order_id = p.order_id
+""")
+
+LATE_DELIVERY_RATE_BY_STATE_SQL = _q("""
+SELECT c.customer_state, CAST(year(o.purchase_ts) AS INTEGER) AS year,
+       CAST(month(o.purchase_ts) AS INTEGER) AS month, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE CAST(o.delivered_ts AS DATE) > CAST(o.estimated_delivery_ts AS DATE)) AS late_orders,
+       count(*) FILTER (WHERE CAST(o.delivered_ts AS DATE) > CAST(o.estimated_delivery_ts AS DATE)) / count(*) AS late_share
+FROM stg_orders o LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
+WHERE o.delivered_ts IS NOT NULL
+GROUP BY 1, 2, 3
+""")
+
+REPEAT_CUSTOMER_SHARE_SQL = _q("""
+SELECT CAST(year(first_ts) AS INTEGER) AS year, CAST(month(first_ts) AS INTEGER) AS month,
+       count(*) AS new_customers, count(*) FILTER (WHERE orders > 1) AS repeat_customers,
+       count(*) FILTER (WHERE orders > 1) / count(*) AS repeat_share
+FROM (SELECT p.customer_unique_id, min(o.purchase_ts) AS first_ts, count(DISTINCT o.order_id) AS orders
+      FROM stg_orders o
+      JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM dim_customer) p ON o.customer_id = p.customer_id
+      GROUP BY p.customer_unique_id)
+WHERE first_ts IS NOT NULL
+GROUP BY 1, 2
+""")
+
+SELLER_STATE_REVENUE_SQL = _q("""
+SELECT s.seller_state, sum(f.price) AS revenue, count(*) AS item_rows, count(DISTINCT f.seller_id) AS sellers
+FROM fact_orders f
+LEFT JOIN (SELECT DISTINCT seller_id, seller_state FROM raw_sellers WHERE seller_id IS NOT NULL) s
+  ON f.seller_id = s.seller_id
+GROUP BY s.seller_state
+""")
+
+DASHBOARD_REFRESH_SQL = _q("""
+SELECT 'monthly_revenue' AS visual,
+       CASE WHEN year(order_date) IS NULL THEN NULL
+            ELSE printf('%04d-%02d', year(order_date), month(order_date)) END AS label,
+       sum(price) AS value
+FROM fact_orders GROUP BY 2
+UNION ALL
+SELECT 'top_categories', product_category_name, revenue
+FROM (SELECT p.product_category_name, sum(f.price) AS revenue
+      FROM fact_orders f LEFT JOIN dim_product p ON f.product_id = p.product_id
+      GROUP BY p.product_category_name
+      ORDER BY revenue DESC NULLS LAST, product_category_name ASC NULLS LAST LIMIT 10)
+UNION ALL
+SELECT 'revenue_by_state', c.customer_state, sum(f.price)
+FROM fact_orders f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+GROUP BY c.customer_state
+UNION ALL SELECT 'kpi', 'total_revenue', sum(price) FROM fact_orders
+UNION ALL SELECT 'kpi', 'order_count', count(DISTINCT order_id) FROM fact_orders
+UNION ALL SELECT 'kpi', 'avg_delivery_days', avg(delivery_days) FROM fact_orders
+""")

@@ -40,6 +40,10 @@ CASES = {
     "revenue_by_weekday": analytics_sql.REVENUE_BY_WEEKDAY_SQL,
     "seller_revenue": analytics_sql.SELLER_REVENUE_SQL,
     "payment_totals_by_type": analytics_sql.PAYMENT_TOTALS_BY_TYPE_SQL,
+    "payment_reconciliation": analytics_sql.PAYMENT_RECONCILIATION_SQL,
+    "late_delivery_rate_by_state": analytics_sql.LATE_DELIVERY_RATE_BY_STATE_SQL,
+    "repeat_customer_share": analytics_sql.REPEAT_CUSTOMER_SHARE_SQL,
+    "seller_state_revenue": analytics_sql.SELLER_STATE_REVENUE_SQL,
 }
 
 
