@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.functions.keys import spread_null_key
 from retail_marts.schemas import FACT_COLUMNS
 
+# columns that vary between fact rows, used to spread rows whose key is NULL
+_SPREAD_BY = ("order_id", "seller_id", "price")
+
 STAR_COLUMNS = FACT_COLUMNS + (
     "customer_unique_id",
     "customer_city",
@@ -38,9 +42,9 @@ def star_join(
     row matching several dimension rows appears once per match.
     """
     customers = dim_customer.select(
-        "customer_id", "customer_unique_id", "customer_city", "customer_state"
+        F.col("customer_id").alias("_ck"), "customer_unique_id", "customer_city", "customer_state"
     )
-    products = dim_product.select("product_id", "product_category_name")
+    products = dim_product.select(F.col("product_id").alias("_pk"), "product_category_name")
     calendar = F.broadcast(
         dim_date.select(
             F.col("date_day").alias("order_date"),
@@ -52,9 +56,12 @@ def star_join(
             "quarter",
         )
     )
+    keyed = fact.withColumn("_ck", spread_null_key("customer_id", *_SPREAD_BY)).withColumn(
+        "_pk", spread_null_key("product_id", *_SPREAD_BY)
+    )
     return (
-        fact.join(customers, "customer_id", "left")
-        .join(products, "product_id", "left")
+        keyed.join(customers, "_ck", "left")
+        .join(products, "_pk", "left")
         .join(calendar, "order_date", "left")
         .select(*STAR_COLUMNS)
     )
@@ -64,9 +71,12 @@ def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose ``key`` is NULL or matches no dimension row.
 
     An anti join: each fact row is returned at most once, however many
-    dimension rows share a key, and a NULL key never matches.
+    dimension rows share a key, and a NULL key never matches (NULL keys are
+    spread over many tasks rather than hashed to one).
     """
-    return fact.join(dim.select(key), key, "left_anti").select(*fact.columns)
+    spread = [c for c in _SPREAD_BY if c in fact.columns and c != key] or [c for c in fact.columns if c != key]
+    keyed = fact.withColumn("_k", spread_null_key(key, *spread))
+    return keyed.join(dim.select(F.col(key).alias("_k")), "_k", "left_anti").select(*fact.columns)
 
 
 def on_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:

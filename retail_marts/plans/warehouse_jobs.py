@@ -181,15 +181,20 @@ def refresh(wh: Warehouse, retries: int = 1) -> list[GateResult]:
 
     Raises ``QualityGateError`` listing every failed gate, after the marts
     have been replaced (so the failed build stays visible for inspection).
+    Version folders this warehouse wrote and no longer uses (superseded
+    marts, leftovers of a stopped run) are deleted at the end.
     """
-    for attempt in range(retries + 1):
-        try:
-            return Refresh(wh).run()
-        except Exception:
-            if attempt == retries:
-                raise
-            log.warning("refresh failed, retrying (%d of %d)", attempt + 1, retries)
-    raise AssertionError("unreachable")
+    try:
+        for attempt in range(retries + 1):
+            try:
+                return Refresh(wh).run()
+            except Exception:
+                if attempt == retries:
+                    raise
+                log.warning("refresh failed, retrying (%d of %d)", attempt + 1, retries)
+        raise AssertionError("unreachable")
+    finally:
+        wh.vacuum()
 
 
 # -- entry points over a folder of raw tables -----------------------------------------
@@ -296,6 +301,7 @@ def refresh_restart(spark: SparkSession, raw_dir: str, stop_after: str = "write
         Refresh(wh).run()
     except QualityGateError as failure:
         log.warning("%s", failure)
+    wh.vacuum()
     parts = [
         wh.mart(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for name in MART_BUILDERS

@@ -13,6 +13,7 @@ later change of a raw table without being rebuilt.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from retail_marts.schemas import DATASETS
 from retail_marts.sources.csv_load import REJECT_SCHEMA_DDL
+from retail_marts.sources.files import delete
 
 RAW, STAGING, MARTS = "raw", "staging", "marts"
 LAYERS = (RAW, STAGING, MARTS)
@@ -46,6 +48,10 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        # version folders written by this object, and where each table points now
+        self._made: list[str] = []
+        self._current: dict[tuple[str, str], str] = {}
+        self._lock = threading.Lock()
 
     # -- names ---------------------------------------------------------------
 
@@ -98,7 +104,10 @@ class Warehouse:
     def new_version(self, layer: str, name: str) -> str:
         """A fresh directory for the next version of a table (not created yet)."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/{self.namespace(layer)}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        location = f"{self.root}/{self.namespace(layer)}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        with self._lock:
+            self._made.append(location)
+        return location
 
     def publish(self, layer: str, name: str, location: str, schema: StructType | str) -> None:
         """Point the catalog table at a complete directory of Parquet files.
@@ -108,6 +117,8 @@ class Warehouse:
         """
         ddl = schema if isinstance(schema, str) else schema.toDDL()
         fqn = self.qualified(layer, name)
+        with self._lock:
+            self._current[(layer, name)] = location
         if self.exists(layer, name):
             current = self.spark.table(fqn).schema
             wanted = StructType.fromDDL(ddl)
@@ -130,6 +141,22 @@ class Warehouse:
         self.publish(layer, name, location, schema)
         return self.table(layer, name)
 
+    def vacuum(self) -> list[str]:
+        """Delete the version folders this warehouse wrote that no table uses now.
+
+        Only folders written through this object in this run are considered:
+        superseded versions and leftovers of writes that never got published.
+        Call it when no job of this warehouse is running and no DataFrame read
+        from an older version is still needed.
+        """
+        with self._lock:
+            live = list(self._current.values())
+            stale = [p for p in self._made if not any(loc == p or loc.startswith(p + "/") for loc in live)]
+            self._made = [p for p in self._made if p not in stale]
+        for location in stale:
+            delete(self.spark, location)
+        return stale
+
     def replace_view(self, layer: str, name: str, select_sql: str) -> DataFrame:
         """Create or replace a catalog view defined by a SELECT statement."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {select_sql}")

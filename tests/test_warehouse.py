@@ -105,3 +105,18 @@ def test_reset_drops_catalog_entries_only(spark, wh, raw_dir):
     wh.reset()
     assert not wh.exists(RAW, "orders") and not wh.exists("staging", "stg_orders")
     assert os.path.exists(os.path.join(raw_dir, "raw_orders.parquet"))
+
+
+def test_vacuum_removes_only_own_unused_versions(spark, wh, raw_dir):
+    W.attach_raw(wh, raw_dir)
+    W.build_dim_date(wh)
+    W.Refresh(wh).run(stop_after="write fact_orders")
+    leftover = [p for p in wh._made if "/fact_orders/" in p][-1]
+    with pytest.raises(QualityGateError):
+        W.refresh(wh)
+    assert not os.path.exists(leftover)
+    for name in ("fact_orders", "dim_customer", "dim_product", "dim_date"):
+        assert wh.mart(name).count() > 0
+    assert os.path.exists(os.path.join(raw_dir, "raw_orders.parquet"))
+    folders = os.listdir(os.path.join(wh.root, wh.namespace(MARTS), "fact_orders"))
+    assert len(folders) == 1
