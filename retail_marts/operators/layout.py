@@ -28,14 +28,21 @@ def cluster_by(df: DataFrame, key: str, files: int) -> DataFrame:
     )
 
 
-def file_ranges(table: DataFrame, key: str) -> DataFrame:
-    """Per data file of a stored table: the min and max of its non-NULL keys."""
-    return table.select(F.col("_metadata.file_path").alias("file"), F.col(key).alias("k")).groupBy(
-        "file"
-    ).agg(F.min("k").alias("lo"), F.max("k").alias("hi"))
+FILE_UNIT = "_metadata.file_path"
 
 
-def clustering_info(table: DataFrame, key: str) -> DataFrame:
+def file_ranges(table: DataFrame, key: str, unit: str = FILE_UNIT) -> DataFrame:
+    """Per data file of a stored table: the min and max of its non-NULL keys.
+
+    ``unit`` names the column that tells files apart; any other column can
+    stand in for it (for example to measure a planned layout before writing).
+    """
+    return table.select(F.col(unit).alias("file"), F.col(key).alias("k")).groupBy("file").agg(
+        F.min("k").alias("lo"), F.max("k").alias("hi")
+    )
+
+
+def clustering_info(table: DataFrame, key: str, unit: str = FILE_UNIT) -> DataFrame:
     """Clustering health of a stored table on ``key``, from each file's key range.
 
     A file's overlaps are the other ranged files whose range meets its own; its
@@ -46,7 +53,7 @@ def clustering_info(table: DataFrame, key: str) -> DataFrame:
     per file, so no pair of files is ever formed. Files whose keys are all
     NULL count only in total_files.
     """
-    files = file_ranges(table, key)
+    files = file_ranges(table, key, unit)
     ranged = files.where(F.col("lo").isNotNull())
     ends = ranged.select(F.col("lo").alias("v"), F.lit(1).alias("is_lo"), F.lit(0).alias("is_hi")).unionByName(
         ranged.select(F.col("hi").alias("v"), F.lit(0).alias("is_lo"), F.lit(1).alias("is_hi"))

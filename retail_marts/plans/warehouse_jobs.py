@@ -36,9 +36,12 @@ GATE_RESULTS = "dq_results"
 # -- building blocks ---------------------------------------------------------------
 
 
-def open_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
-    """A new warehouse with its own namespaces under the shared checkpoint folder."""
-    wh = Warehouse(spark, fresh_folder(spark, label), prefix=f"rm{uuid.uuid4().hex[:10]}")
+def open_warehouse(spark: SparkSession, label: str = "warehouse", raw_buckets: int | None = None) -> Warehouse:
+    """A new warehouse with its own namespaces under the shared checkpoint folder.
+
+    ``raw_buckets`` buckets the raw orders and items it loads on order_id.
+    """
+    wh = Warehouse(spark, fresh_folder(spark, label), prefix=f"rm{uuid.uuid4().hex[:10]}", raw_buckets=raw_buckets)
     wh.create_namespaces()
     return wh
 

@@ -88,6 +88,8 @@ class Dataset:
 
     name: str
     schema: StructType
+    # key the warehouse may bucket the stored raw table on (the fact join key)
+    bucket_key: str | None = None
 
     @property
     def table(self) -> str:
@@ -103,8 +105,8 @@ class Dataset:
 DATASETS: dict[str, Dataset] = {
     d.name: d
     for d in (
-        Dataset("orders", RAW_ORDERS),
-        Dataset("order_items", RAW_ORDER_ITEMS),
+        Dataset("orders", RAW_ORDERS, bucket_key="order_id"),
+        Dataset("order_items", RAW_ORDER_ITEMS, bucket_key="order_id"),
         Dataset("customers", RAW_CUSTOMERS),
         Dataset("products", RAW_PRODUCTS),
         Dataset("payments", RAW_PAYMENTS),

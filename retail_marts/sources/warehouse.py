@@ -44,10 +44,14 @@ class Warehouse:
     """Namespaces ``<prefix>_raw``, ``<prefix>_staging`` and ``<prefix>_marts``
     whose tables live under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "retail"):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "retail", raw_buckets: int | None = None):
+        """``raw_buckets``: when set, loaded raw tables with a bucket key (orders
+        and order items, on order_id) are stored in that many buckets, so the
+        fact join reads co-partitioned sides and shuffles neither."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.raw_buckets = raw_buckets
         # version folders written by this object, and where each table points now
         self._made: list[str] = []
         self._current: dict[tuple[str, str], str] = {}
@@ -109,16 +113,33 @@ class Warehouse:
             self._made.append(location)
         return location
 
-    def publish(self, layer: str, name: str, location: str, schema: StructType | str) -> None:
+    def publish(
+        self,
+        layer: str,
+        name: str,
+        location: str,
+        schema: StructType | str,
+        buckets: tuple[str, int] | None = None,
+    ) -> None:
         """Point the catalog table at a complete directory of Parquet files.
 
         An existing table with the same schema is repointed in one catalog
-        update; a schema change drops and recreates the entry.
+        update; a schema change drops and recreates the entry. ``buckets``
+        (key, count) declares files written bucketed by ``write_bucketed``.
         """
         ddl = schema if isinstance(schema, str) else schema.toDDL()
         fqn = self.qualified(layer, name)
         with self._lock:
             self._current[(layer, name)] = location
+        if buckets is not None:
+            key, count = buckets
+            self.spark.sql(f"DROP TABLE IF EXISTS {fqn}")
+            self.spark.sql(
+                f"CREATE TABLE {fqn} ({ddl}) USING parquet "
+                f"CLUSTERED BY ({_quote(key)}) SORTED BY ({_quote(key)}) INTO {count} BUCKETS "
+                f"LOCATION {_text(location)}"
+            )
+            return
         if self.exists(layer, name):
             current = self.spark.table(fqn).schema
             wanted = StructType.fromDDL(ddl)
@@ -136,6 +157,27 @@ class Warehouse:
         self.publish(layer, name, location, df.schema)
         return self.table(layer, name)
 
+    def write_bucketed(self, layer: str, name: str, df: DataFrame, key: str, count: int) -> str:
+        """Write ``df`` as a new version hash-bucketed on ``key``; returns its folder.
+
+        Rows are shuffled once into ``count`` partitions by the key and each
+        writes one sorted file per bucket. Spark writes bucket files only
+        through a catalog table, so a scratch entry is created and dropped
+        (the table is external: its files stay).
+        """
+        location = self.new_version(layer, name)
+        scratch = self.qualified(layer, f"{name}_w{uuid.uuid4().hex[:8]}")
+        (
+            df.repartition(count, key)
+            .write.bucketBy(count, key)
+            .sortBy(key)
+            .option("path", location)
+            .format("parquet")
+            .saveAsTable(scratch)
+        )
+        self.spark.sql(f"DROP TABLE {scratch}")
+        return location
+
     def register(self, layer: str, name: str, location: str, schema: StructType | str) -> DataFrame:
         """Register existing Parquet data (not owned by the warehouse) as a table."""
         self.publish(layer, name, location, schema)

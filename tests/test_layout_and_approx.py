@@ -104,3 +104,12 @@ def test_estimates_within_two_percent(spark, data_root, folder):
         assert abs(r.orders_estimate - r.o) <= 0.02 * r.o
         assert abs(r.customers_estimate - r.c) <= 0.02 * r.c
     assert approx.approx_order_count(fact.limit(0)).first().order_count_estimate == 0
+
+
+def test_clustering_info_by_a_given_unit(spark):
+    # made-up layout: units a and b overlap on day 2, c stands alone, d has only NULL keys
+    rows = [("a", 1), ("a", 2), ("b", 2), ("b", 3), ("c", 9), ("c", 9), ("d", None)]
+    df = spark.createDataFrame(rows, "u string, k int")
+    got = layout.clustering_info(df, "k", unit="u").first()
+    assert tuple(got) == pytest.approx(_brute_force_info([(1, 2), (2, 3), (9, 9), (None, None)]))
+    assert got.total_files == 4 and got.constant_files == 1 and got.max_depth == 2

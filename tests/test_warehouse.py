@@ -120,3 +120,36 @@ def test_vacuum_removes_only_own_unused_versions(spark, wh, raw_dir):
     assert os.path.exists(os.path.join(raw_dir, "raw_orders.parquet"))
     folders = os.listdir(os.path.join(wh.root, wh.namespace(MARTS), "fact_orders"))
     assert len(folders) == 1
+
+
+def test_bucketed_raw_tables_join_without_shuffle(spark, scratch):
+    from retail_marts.plans.build import load_all
+    from tests.test_csv_load import ITEMS, ORDERS, _write
+
+    root = os.path.join(scratch, "stage")
+    _write(root, "orders/orders_000_000.csv", ORDERS)
+    _write(root, "order_items/order_items_000_000.csv", ITEMS)
+    import uuid
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix=f"t{uuid.uuid4().hex[:8]}", raw_buckets=4)
+    wh.create_namespaces()
+    load_all(wh, root, ("orders", "order_items"))
+    for model in ("stg_orders", "stg_order_items"):
+        W.publish_view(wh, W.MODELS[model])
+    fact = __import__("retail_marts.operators.marts", fromlist=["fact_orders"]).fact_orders(
+        wh.staging("stg_orders"), wh.staging("stg_order_items")
+    )
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        rows = fact.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    plain = Warehouse(spark, os.path.join(scratch, "wh2"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    plain.create_namespaces()
+    load_all(plain, root, ("orders", "order_items"))
+    for model in ("stg_orders", "stg_order_items"):
+        W.publish_view(plain, W.MODELS[model])
+    assert rows == plain.staging("stg_orders").join(plain.staging("stg_order_items"), "order_id").count()
