@@ -1,4 +1,4 @@
-"""Date helpers: whole days between timestamps and calendar attributes."""
+"""Date helpers: calendar attributes and month labels."""
 
 from __future__ import annotations
 
@@ -6,18 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def midnights_between(start: Column | str, end: Column | str) -> Column:
-    """Whole days from ``start`` to ``end``: the midnights crossed.
-
-    Both timestamps are truncated to their calendar date first, so 23:59 to
-    00:01 the next day is 1, two times on one date are 0 and an end before
-    the start is negative. NULL when either side is NULL.
-    """
-    start = F.col(start) if isinstance(start, str) else start
-    end = F.col(end) if isinstance(end, str) else end
-    return F.datediff(end.cast("date"), start.cast("date"))
-
-
 def calendar_columns(day: Column) -> list[Column]:
     """Year, month, day of month, three-letter day and month names, quarter."""
     return [

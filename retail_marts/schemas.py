@@ -91,11 +91,6 @@ class Dataset:
     # key the warehouse may bucket the stored raw table on (the fact join key)
     bucket_key: str | None = None
 
-    @property
-    def table(self) -> str:
-        """Name of the raw table in the raw namespace (``orders``, ...)."""
-        return self.name
-
     @property
     def stored_name(self) -> str:
         """File-level name of the table in a folder of raw tables."""

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from retail_marts.schemas import DATASETS
-from retail_marts.sources.csv_load import REJECT_SCHEMA_DDL
 from retail_marts.sources.files import delete
 
 RAW, STAGING, MARTS = "raw", "staging", "marts"
@@ -209,5 +208,3 @@ def rejects_table(dataset: str) -> str:
     """Name of the raw-namespace table holding a dataset's rejected lines."""
     return f"{dataset}_rejects"
 
-
-REJECTS_SCHEMA = REJECT_SCHEMA_DDL
