@@ -346,3 +346,51 @@ def seller_state_revenue(fact: DataFrame, raw_sellers: DataFrame) -> DataFrame:
             F.count_distinct("seller_id").alias("sellers"),
         )
     )
+
+
+def freight_share_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue, freight and freight as a share of revenue per category and month.
+
+    Joined to the product dimension as the category ranking is (unmatched
+    products under a NULL category, each matching product row counted); the
+    fact is first reduced to one row per (product, month).
+    """
+    per_product = fact.groupBy("product_id", *_year_month()).agg(
+        money_sum("price").alias("_rev"), money_sum("freight_value").alias("_freight")
+    )
+    categories = dim_product.select("product_id", "product_category_name")
+    totals = (
+        per_product.join(categories, "product_id", "left")
+        .groupBy("product_category_name", "year", "month")
+        .agg(partial_sum("_rev").alias("_rev"), partial_sum("_freight").alias("_freight"))
+    )
+    return totals.select(
+        "product_category_name",
+        "year",
+        "month",
+        to_amount("_rev").alias("revenue"),
+        to_amount("_freight").alias("freight"),
+        (to_amount("_freight") / F.when(F.col("_rev") != 0, to_amount("_rev"))).alias("freight_share"),
+    )
+
+
+def payment_type_by_state(stg_payments: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Payment rows and amount per customer state and payment type.
+
+    Payments reach a state through their order's customer_id (distinct
+    order/customer pairs of the staged orders) and every customer row of that
+    id; payments of unknown orders or customers fall under a NULL state.
+    Payments are first reduced to one row per (order, type).
+    """
+    per_order = stg_payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("_rows"), money_sum("payment_value").alias("_value")
+    )
+    owners = stg_orders.select("order_id", "customer_id").distinct()
+    states = dim_customer.select("customer_id", "customer_state")
+    totals = (
+        per_order.join(owners, "order_id", "left")
+        .join(states, "customer_id", "left")
+        .groupBy("customer_state", "payment_type")
+        .agg(F.sum("_rows").alias("payment_rows"), partial_sum("_value").alias("_value"))
+    )
+    return totals.select("customer_state", "payment_type", "payment_rows", to_amount("_value").alias("total_value"))

@@ -253,3 +253,13 @@ def repeat_customer_share(spark: SparkSession, raw_dir: str) -> DataFrame:
 def seller_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = models(spark, raw_dir)
     return reports.seller_state_revenue(m.fact, RawTables(spark, raw_dir).sellers)
+
+
+def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = models(spark, raw_dir)
+    return reports.freight_share_by_category(m.fact, m.dim_product)
+
+
+def payment_type_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = models(spark, raw_dir)
+    return reports.payment_type_by_state(m.stg_payments, m.stg_orders, m.dim_customer)

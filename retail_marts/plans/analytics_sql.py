@@ -328,3 +328,20 @@ UNION ALL SELECT 'kpi', 'total_revenue', sum(price) FROM fact_orders
 UNION ALL SELECT 'kpi', 'order_count', count(DISTINCT order_id) FROM fact_orders
 UNION ALL SELECT 'kpi', 'avg_delivery_days', avg(delivery_days) FROM fact_orders
 """)
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = _q("""
+SELECT p.product_category_name, CAST(year(f.order_date) AS INTEGER) AS year,
+       CAST(month(f.order_date) AS INTEGER) AS month, sum(f.price) AS revenue,
+       sum(f.freight_value) AS freight,
+       sum(f.freight_value) / CASE WHEN sum(f.price) <> 0 THEN sum(f.price) END AS freight_share
+FROM fact_orders f LEFT JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY 1, 2, 3
+""")
+
+PAYMENT_TYPE_BY_STATE_SQL = _q("""
+SELECT c.customer_state, pay.payment_type, count(*) AS payment_rows, sum(pay.payment_value) AS total_value
+FROM stg_payments pay
+LEFT JOIN (SELECT DISTINCT order_id, customer_id FROM stg_orders) o ON pay.order_id = o.order_id
+LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
+GROUP BY 1, 2
+""")

@@ -45,6 +45,8 @@ REPORTS = [
     "late_delivery_rate_by_state",
     "repeat_customer_share",
     "seller_state_revenue",
+    "freight_share_by_category",
+    "payment_type_by_state",
 ]
 
 

@@ -44,6 +44,8 @@ CASES = {
     "late_delivery_rate_by_state": analytics_sql.LATE_DELIVERY_RATE_BY_STATE_SQL,
     "repeat_customer_share": analytics_sql.REPEAT_CUSTOMER_SHARE_SQL,
     "seller_state_revenue": analytics_sql.SELLER_STATE_REVENUE_SQL,
+    "freight_share_by_category": analytics_sql.FREIGHT_SHARE_BY_CATEGORY_SQL,
+    "payment_type_by_state": analytics_sql.PAYMENT_TYPE_BY_STATE_SQL,
 }
 
 
