@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cluster_by(df: DataFrame, key: str, files: int) -> DataFrame:
+def cluster_by(df: DataFrame, key: str | list[str], files: int) -> DataFrame:
     """Rows of ``df`` range-partitioned on ``key`` into at most ``files`` parts, sorted.
 
+    ``key`` is a column or a list of columns (ordered lexicographically).
     Equal keys always land in one partition (NULL keys together, first), so
     the key ranges of two parts never share more than a boundary value.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    return df.repartitionByRange(files, F.col(key).asc_nulls_first()).sortWithinPartitions(
-        F.col(key).asc_nulls_first()
-    )
+    order = [F.col(k).asc_nulls_first() for k in ([key] if isinstance(key, str) else key)]
+    return df.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 
 FILE_UNIT = "_metadata.file_path"

@@ -394,3 +394,29 @@ def payment_type_by_state(stg_payments: DataFrame, stg_orders: DataFrame, dim_cu
         .agg(F.sum("_rows").alias("payment_rows"), partial_sum("_value").alias("_value"))
     )
     return totals.select("customer_state", "payment_type", "payment_rows", to_amount("_value").alias("total_value"))
+
+
+def seller_handover(raw_orders: DataFrame, raw_order_items: DataFrame) -> DataFrame:
+    """Per seller: items handed to the carrier, and those handed over after their limit.
+
+    Reads the raw layer, since staging drops both the carrier date and the
+    shipping limit. Items join their order on order_id (rows without an order
+    id never join); an item counts when both times are known and is late when
+    the order reached the carrier after the item's shipping limit. Counts
+    aggregate map-side, so the seller holding a tenth of all items costs one
+    partial row per task.
+    """
+    orders = raw_orders.where(F.col("order_id").isNotNull()).select(
+        "order_id", F.col("order_delivered_carrier_date").alias("_handed")
+    )
+    items = raw_order_items.where(F.col("order_id").isNotNull()).select(
+        "order_id", "seller_id", F.col("shipping_limit_date").alias("_limit")
+    )
+    timed = items.join(orders, "order_id", "inner").where(
+        F.col("_handed").isNotNull() & F.col("_limit").isNotNull()
+    )
+    counts = timed.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("handed_items"),
+        F.count(F.when(F.col("_handed") > F.col("_limit"), 1)).alias("late_items"),
+    )
+    return counts.withColumn("late_share", F.col("late_items") / F.col("handed_items"))

@@ -263,3 +263,8 @@ def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
 def payment_type_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = models(spark, raw_dir)
     return reports.payment_type_by_state(m.stg_payments, m.stg_orders, m.dim_customer)
+
+
+def seller_handover(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return reports.seller_handover(raw.orders, raw.order_items)

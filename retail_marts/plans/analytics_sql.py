@@ -345,3 +345,12 @@ LEFT JOIN (SELECT DISTINCT order_id, customer_id FROM stg_orders) o ON pay.order
 LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
 GROUP BY 1, 2
 """)
+
+SELLER_HANDOVER_SQL = """
+SELECT i.seller_id, count(*) AS handed_items,
+       count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS late_items,
+       count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) / count(*) AS late_share
+FROM raw_order_items i JOIN raw_orders o ON i.order_id = o.order_id
+WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL
+GROUP BY i.seller_id
+"""

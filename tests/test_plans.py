@@ -47,6 +47,7 @@ REPORTS = [
     "seller_state_revenue",
     "freight_share_by_category",
     "payment_type_by_state",
+    "seller_handover",
 ]
 
 

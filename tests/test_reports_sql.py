@@ -46,6 +46,7 @@ CASES = {
     "seller_state_revenue": analytics_sql.SELLER_STATE_REVENUE_SQL,
     "freight_share_by_category": analytics_sql.FREIGHT_SHARE_BY_CATEGORY_SQL,
     "payment_type_by_state": analytics_sql.PAYMENT_TYPE_BY_STATE_SQL,
+    "seller_handover": analytics_sql.SELLER_HANDOVER_SQL,
 }
 
 
