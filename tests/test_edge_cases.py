@@ -91,3 +91,23 @@ def test_month_label_is_null_for_null_month(spark):
 
     df = spark.createDataFrame([(2017, 6), (None, None)], "y int, m int")
     assert sorted(r.l or "" for r in df.select(month_label(F.col("y"), F.col("m")).alias("l")).collect()) == ["", "2017-06"]
+
+
+def test_null_keys_spread_and_never_match(spark):
+    from pyspark.sql import functions as F
+
+    from retail_marts.functions.keys import SPREAD, spread_null_key
+    from retail_marts.operators import star
+
+    # made-up fact rows: 2000 with a NULL product, one with a real product
+    fact = spark.range(2000).select(
+        F.col("id").cast("string").alias("order_id"),
+        F.lit(None).cast("string").alias("product_id"),
+        F.lit("s").alias("seller_id"),
+        F.col("id").cast("double").alias("price"),
+    ).unionByName(spark.createDataFrame([("x", "p1", "s", 1.0)], "order_id string, product_id string, seller_id string, price double"))
+    keys = fact.select(spread_null_key("product_id", "order_id", "seller_id", "price").alias("k"))
+    spread = keys.where(F.col("k") != "p1").select("k").distinct().count()
+    assert 0.8 * SPREAD < spread <= SPREAD
+    dim = spark.createDataFrame([("p1", "toys")], "product_id string, product_category_name string")
+    assert star.orphans(fact, dim, "product_id").count() == 2000
