@@ -61,17 +61,16 @@ class BatchLoader:
         report = f"{self.target}/_files/{self.dataset}/batch-{batch_id:010d}"
         if committed(spark, out) and committed(spark, report):
             return
-        with number_lines(batch, self.stage_root) as lines:
-            write_load(classify_stage_lines(lines, self.dataset), out, mode="overwrite")
+        with number_lines(batch, self.stage_root) as numbered:
+            write_load(classify_stage_lines(numbered.lines, self.dataset), out, mode="overwrite")
             stored = spark.read.schema(STORED_LINE_DDL).parquet(out).groupBy("file_name").agg(
                 F.count(F.when(F.col("load_status") == LOADED, 1)).alias("loaded_rows"),
                 F.count(F.when(F.col("load_status") == REJECTED, 1)).alias("rejected_rows"),
             )
-            per_file = lines.groupBy("file_name").agg((F.count(F.lit(1)) - 1).alias("data_lines"))
-            per_file.join(stored, "file_name", "left").select(
+            numbered.per_file.join(stored, "file_name", "left").select(
                 F.lit(self.dataset).alias("dataset"),
                 "file_name",
-                "data_lines",
+                (F.col("total_lines") - 1).alias("data_lines"),
                 F.coalesce("loaded_rows", F.lit(0).cast("bigint")).alias("loaded_rows"),
                 F.coalesce("rejected_rows", F.lit(0).cast("bigint")).alias("rejected_rows"),
             ).write.mode("overwrite").parquet(report)
