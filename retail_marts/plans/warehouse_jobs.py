@@ -10,8 +10,8 @@ back from the catalog.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -22,7 +22,6 @@ from retail_marts.functions.dates import month_label
 from retail_marts.operators import layout, marts, quality, reports
 from retail_marts.operators.quality import GateResult, QualityGateError
 from retail_marts.operators.staging import MODELS, StagingModel
-from retail_marts.plans.analytics import verification_counts
 from retail_marts.schemas import DATASETS
 from retail_marts.sources.raw import raw_location
 from retail_marts.sources.scratch import fresh_folder
@@ -161,14 +160,10 @@ class Refresh:
 
     def _gates(self) -> None:
         try:
-            self.results = quality.run_gates(
-                self.wh.mart("fact_orders"), self.wh.mart("dim_customer"), self.wh.mart("dim_product")
-            )
+            self.results = gates(self.wh)
         except QualityGateError as failure:
             self.results = failure.results
-            store_gate_results(self.wh, self.results)
             raise
-        store_gate_results(self.wh, self.results)
 
     def run(self, stop_after: str | None = None) -> list[GateResult]:
         """Run the steps in order; ``stop_after`` ends the run after the named step."""
@@ -187,15 +182,16 @@ def refresh(wh: Warehouse, retries: int = 1) -> list[GateResult]:
     Version folders this warehouse wrote and no longer uses (superseded
     marts, leftovers of a stopped run) are deleted at the end.
     """
+    attempt = 0
     try:
-        for attempt in range(retries + 1):
+        while True:
             try:
                 return Refresh(wh).run()
             except Exception:
-                if attempt == retries:
+                if attempt >= retries:
                     raise
-                log.warning("refresh failed, retrying (%d of %d)", attempt + 1, retries)
-        raise AssertionError("unreachable")
+                attempt += 1
+                log.warning("refresh failed, retrying (%d of %d)", attempt, retries)
     finally:
         wh.vacuum()
 
@@ -314,9 +310,6 @@ def refresh_restart(spark: SparkSession, raw_dir: str, stop_after: str = "write
 
 # -- dashboard ---------------------------------------------------------------------------
 
-DASHBOARD_REPORTS = ("monthly_revenue", "top_categories", "revenue_by_state", "kpis")
-
-
 def dashboard_tables(wh: Warehouse, k: int = 10) -> None:
     """Recompute the four dashboard visuals from the stored marts and store them."""
     fact, customers, products = wh.mart("fact_orders"), wh.mart("dim_customer"), wh.mart("dim_product")
