@@ -9,13 +9,15 @@ The result goes to a Parquet file sink, whose log makes every committed
 batch visible atomically and lets a restarted query continue from its
 checkpoint without repeats.
 
-State size grows with the data: give large deployments the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``), which keeps the
-state on local disk and checkpoints it incrementally.
+State size grows with the data, so ``start(..., state_store="rocksdb")``
+runs the join on the RocksDB state store, which keeps the state on local
+disk and checkpoints it incrementally, instead of in executor memory.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +26,33 @@ from retail_marts.schemas import FACT_SCHEMA_DDL, RAW_ORDER_ITEMS, RAW_ORDERS
 from retail_marts.streaming import stage_ingest
 
 
+STATE_STORES = {
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def _state_store(spark: SparkSession, name: str | None):
+    """Use a state store provider for queries started inside the block.
+
+    A query takes the provider when it starts (and keeps it in its
+    checkpoint), so the session setting is restored right afterwards.
+    """
+    if name is None:
+        yield
+        return
+    before = spark.conf.get(_PROVIDER, None)
+    spark.conf.set(_PROVIDER, STATE_STORES[name])
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_PROVIDER)
+        else:
+            spark.conf.set(_PROVIDER, before)
+
+
 def fact_stream(spark: SparkSession, raw_target: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming fact rows from the ingested orders and items of ``raw_target``."""
 
@@ -45,8 +74,13 @@ def start(
     available_now: bool = True,
     files_per_batch: int | None = None,
     processing_time: str = "1 minute",
+    state_store: str | None = None,
 ) -> StreamingQuery:
-    """Start appending matched fact rows to the Parquet folder ``fact_dir``."""
+    """Start appending matched fact rows to the Parquet folder ``fact_dir``.
+
+    ``state_store`` names the join's state store ("rocksdb"); by default the
+    session's own is used. A restarted query keeps the one it started with.
+    """
     writer = (
         fact_stream(spark, raw_target, files_per_batch)
         .writeStream.format("parquet")
@@ -55,7 +89,8 @@ def start(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with _state_store(spark, state_store):
+        return writer.start()
 
 
 def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:

@@ -106,3 +106,17 @@ def test_live_monthly_revenue_restarts_and_counts_late_rows(spark, scratch, sf00
     result = wh.mart(monthly_stream.RESULT_TABLE)
     assert result.count() > first
     assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in reports.monthly_revenue(fact).collect()])
+
+
+def test_fact_stream_on_rocksdb_state(spark, scratch):
+    root, target = os.path.join(scratch, "stage"), os.path.join(scratch, "stream")
+    raw_target, fact_dir = os.path.join(target, "raw"), os.path.join(target, "fact")
+    _stage(root, 3)
+    for ds in ("order_items", "orders"):
+        stage_ingest.start(spark, root, raw_target, ds, available_now=True).awaitTermination()
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    fact_stream.start(spark, raw_target, fact_dir, state_store="rocksdb").awaitTermination()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
+    wh = _batch_load(spark, root, scratch)
+    batch_fact = analytics.StarModels(spark, {"orders": wh.raw("orders"), "order_items": wh.raw("order_items")}).fact
+    assert_same_rows([tuple(r) for r in fact_stream.read_fact(spark, fact_dir).collect()], [tuple(r) for r in batch_fact.collect()])
