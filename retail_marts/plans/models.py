@@ -57,3 +57,24 @@ class StarModels:
     @cached_property
     def dim_date(self) -> DataFrame:
         return marts.dim_date(self.spark)
+
+
+class StoredModels:
+    """The same models read from a warehouse: staging views and stored marts.
+
+    Reports built on it scan the stored fact and dimensions instead of
+    recomputing the fact join from the raw tables.
+    """
+
+    def __init__(self, wh):
+        self.spark = wh.spark
+        self.wh = wh
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("stg_"):
+            return self.wh.staging(name)
+        if name == "fact":
+            return self.wh.mart("fact_orders")
+        if name in ("dim_customer", "dim_product", "dim_date"):
+            return self.wh.mart(name)
+        raise AttributeError(name)

@@ -153,3 +153,20 @@ def test_bucketed_raw_tables_join_without_shuffle(spark, scratch):
     for model in ("stg_orders", "stg_order_items"):
         W.publish_view(plain, W.MODELS[model])
     assert rows == plain.staging("stg_orders").join(plain.staging("stg_order_items"), "order_id").count()
+
+
+def test_reports_over_stored_marts_equal_reports_over_raw(spark, wh, raw_dir):
+    from retail_marts.operators import reports
+    from retail_marts.plans import analytics
+    from retail_marts.plans.models import StoredModels
+
+    W.attach_raw(wh, raw_dir)
+    W.publish_views(wh)
+    W.build_dim_date(wh)
+    W.build_marts(wh)
+    stored, lazy = StoredModels(wh), analytics.models(spark, raw_dir)
+    for m in (stored, lazy):
+        m.result = sorted(map(tuple, reports.top_categories_by_month(m.fact, m.dim_product).collect()), key=str)
+        m.quarters = sorted(map(tuple, reports.quarterly_revenue(m.fact, m.dim_date).collect()), key=str)
+    assert stored.result == lazy.result and stored.quarters == lazy.quarters
+    assert "fact_orders" in stored.fact.inputFiles()[0]
