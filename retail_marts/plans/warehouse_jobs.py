@@ -311,12 +311,20 @@ def refresh_restart(spark: SparkSession, raw_dir: str, stop_after: str = "write
 # -- dashboard ---------------------------------------------------------------------------
 
 def dashboard_tables(wh: Warehouse, k: int = 10) -> None:
-    """Recompute the four dashboard visuals from the stored marts and store them."""
+    """Recompute the four dashboard visuals from the stored marts and store them.
+
+    The four jobs are independent and are submitted together.
+    """
     fact, customers, products = wh.mart("fact_orders"), wh.mart("dim_customer"), wh.mart("dim_product")
-    wh.replace_table(MARTS, "monthly_revenue", reports.monthly_revenue(fact))
-    wh.replace_table(MARTS, "top_categories", reports.top_categories(fact, products, k))
-    wh.replace_table(MARTS, "revenue_by_state", reports.revenue_by_state(fact, customers))
-    wh.replace_table(MARTS, "kpis", reports.kpis(fact))
+    visuals = {
+        "monthly_revenue": reports.monthly_revenue(fact),
+        "top_categories": reports.top_categories(fact, products, k),
+        "revenue_by_state": reports.revenue_by_state(fact, customers),
+        "kpis": reports.kpis(fact),
+    }
+    with ThreadPoolExecutor(max_workers=len(visuals)) as pool:
+        for done in [pool.submit(wh.replace_table, MARTS, name, df) for name, df in visuals.items()]:
+            done.result()
 
 
 def dashboard_long(wh: Warehouse) -> DataFrame:

@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from retail_marts.operators import quality
+from retail_marts.operators import marts, quality
 from retail_marts.operators.quality import QualityGateError
+from retail_marts.plans import analytics
 from retail_marts.plans import warehouse_jobs as W
 from retail_marts.sources.warehouse import MARTS, RAW, Warehouse
 from tests.edge_data import write_raw_folder
@@ -55,7 +56,7 @@ def test_views_follow_raw_changes(spark, wh, raw_dir, scratch):
 
 
 def test_gates_raise_once_listing_all_failures(spark, raw_dir):
-    m = __import__("retail_marts.plans.analytics", fromlist=["models"]).models(spark, raw_dir)
+    m = analytics.models(spark, raw_dir)
     with pytest.raises(QualityGateError) as err:
         quality.run_gates(m.fact, m.dim_customer, m.dim_product)
     failed = {g.check_name: g.observed for g in err.value.failed}
@@ -64,7 +65,7 @@ def test_gates_raise_once_listing_all_failures(spark, raw_dir):
 
 
 def test_empty_fact_skips_orphan_gates(spark, raw_dir):
-    m = __import__("retail_marts.plans.analytics", fromlist=["models"]).models(spark, raw_dir)
+    m = analytics.models(spark, raw_dir)
     with pytest.raises(QualityGateError) as err:
         quality.run_gates(m.fact.limit(0), m.dim_customer, m.dim_product)
     assert [g.check_name for g in err.value.results] == ["row_count"]
@@ -136,9 +137,7 @@ def test_bucketed_raw_tables_join_without_shuffle(spark, scratch):
     load_all(wh, root, ("orders", "order_items"))
     for model in ("stg_orders", "stg_order_items"):
         W.publish_view(wh, W.MODELS[model])
-    fact = __import__("retail_marts.operators.marts", fromlist=["fact_orders"]).fact_orders(
-        wh.staging("stg_orders"), wh.staging("stg_order_items")
-    )
+    fact = marts.fact_orders(wh.staging("stg_orders"), wh.staging("stg_order_items"))
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -157,7 +156,6 @@ def test_bucketed_raw_tables_join_without_shuffle(spark, scratch):
 
 def test_reports_over_stored_marts_equal_reports_over_raw(spark, wh, raw_dir):
     from retail_marts.operators import reports
-    from retail_marts.plans import analytics
     from retail_marts.plans.models import StoredModels
 
     W.attach_raw(wh, raw_dir)
