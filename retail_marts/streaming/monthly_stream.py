@@ -4,7 +4,7 @@ A streaming aggregation by (year, month) of order_date keeps one exact
 running sum per month in its state, so a row for an old month that arrives
 late still counts. After each micro-batch the complete result, one row per
 month, is stored as a new version of a warehouse table, so readers always see
-the trend as of a whole batch. The query's checkpoint holds the state and
+the trend as of a whole batch; versions two batches old are deleted. The query's checkpoint holds the state and
 progress; a restarted query continues from it.
 """
 
@@ -38,6 +38,9 @@ def start(
     """Start keeping ``<marts>.monthly_revenue_live`` current."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # versions superseded by the previous batch go first; the one readers
+        # use now stays until the next batch has replaced it
+        wh.vacuum()
         wh.replace_table(MARTS, RESULT_TABLE, batch)
 
     writer = (

@@ -120,3 +120,15 @@ def test_fact_stream_on_rocksdb_state(spark, scratch):
     wh = _batch_load(spark, root, scratch)
     batch_fact = analytics.StarModels(spark, {"orders": wh.raw("orders"), "order_items": wh.raw("order_items")}).fact
     assert_same_rows([tuple(r) for r in fact_stream.read_fact(spark, fact_dir).collect()], [tuple(r) for r in batch_fact.collect()])
+
+
+def test_live_trend_keeps_at_most_two_versions(spark, scratch, sf001):
+    fact = analytics.models(spark, sf001).fact
+    source = os.path.join(scratch, "fact")
+    fact.repartition(5).write.parquet(source)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    wh.create_namespaces()
+    monthly_stream.start(wh, source, os.path.join(scratch, "progress"), files_per_batch=1).awaitTermination()
+    folder = os.path.join(wh.root, wh.namespace("marts"), monthly_stream.RESULT_TABLE)
+    assert 1 <= len([f for f in os.listdir(folder) if f.startswith("v")]) <= 2
+    assert_same_rows([tuple(r) for r in wh.mart(monthly_stream.RESULT_TABLE).collect()], [tuple(r) for r in reports.monthly_revenue(fact).collect()])
