@@ -42,6 +42,27 @@ def file_ranges(table: DataFrame, key: str, unit: str = FILE_UNIT) -> DataFrame:
     )
 
 
+def running_totals(df: DataFrame, order: str, values: list[str], parts: int | None = None) -> DataFrame:
+    """Add ``<value>_upto``: the sum of each value over all rows up to this one by ``order``.
+
+    ``order`` must be unique. The rows are range-partitioned on it; each
+    partition's totals (one row per partition) give the offset of the rows
+    before it, and a window inside each partition adds the rest, so no task
+    ever holds more than one range of the rows.
+    """
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id())
+    totals = ranged.groupBy("_part").agg(*(F.sum(v).alias(f"_t_{v}") for v in values))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", *(F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values)
+    )
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *((F.col(f"_o_{v}") + F.sum(v).over(within)).alias(f"{v}_upto") for v in values)
+    )
+
+
 def clustering_info(table: DataFrame, key: str, unit: str = FILE_UNIT) -> DataFrame:
     """Clustering health of a stored table on ``key``, from each file's key range.
 
@@ -50,8 +71,8 @@ def clustering_info(table: DataFrame, key: str, unit: str = FILE_UNIT) -> DataFr
     come from counts of range ends at or below each key value: overlaps =
     #(lo <= hi_i) - #(hi < lo_i) - 1 and depth = #(lo <= lo_i) - #(hi < lo_i).
     Those counts are running sums over the distinct range ends, at most two
-    per file, so no pair of files is ever formed. Files whose keys are all
-    NULL count only in total_files.
+    per file (``running_totals``), so no pair of files is ever formed. Files
+    whose keys are all NULL count only in total_files.
     """
     files = file_ranges(table, key, unit)
     ranged = files.where(F.col("lo").isNotNull())
@@ -59,11 +80,11 @@ def clustering_info(table: DataFrame, key: str, unit: str = FILE_UNIT) -> DataFr
         ranged.select(F.col("hi").alias("v"), F.lit(0).alias("is_lo"), F.lit(1).alias("is_hi"))
     )
     per_value = ends.groupBy("v").agg(F.sum("is_lo").alias("n_lo"), F.sum("is_hi").alias("n_hi"))
-    upto = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = per_value.select(
+    cumulative = running_totals(per_value, "v", ["n_lo", "n_hi"])
+    counts = cumulative.select(
         "v",
-        F.sum("n_lo").over(upto).alias("lo_le"),
-        (F.sum("n_hi").over(upto) - F.col("n_hi")).alias("hi_lt"),
+        F.col("n_lo_upto").alias("lo_le"),
+        (F.col("n_hi_upto") - F.col("n_hi")).alias("hi_lt"),
     )
     at_lo = counts.select(
         F.col("v").alias("lo"), F.col("lo_le").alias("lo_le_lo"), F.col("hi_lt").alias("hi_lt_lo")

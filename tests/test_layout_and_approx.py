@@ -113,3 +113,17 @@ def test_clustering_info_by_a_given_unit(spark):
     got = layout.clustering_info(df, "k", unit="u").first()
     assert tuple(got) == pytest.approx(_brute_force_info([(1, 2), (2, 3), (9, 9), (None, None)]))
     assert got.total_files == 4 and got.constant_files == 1 and got.max_depth == 2
+
+
+def test_running_totals_match_a_plain_cumulative_sum(spark):
+    import random
+
+    # made-up values with many ties in size, unique order keys
+    rng = random.Random(7)
+    rows = [(i * 3 + 1, rng.randint(0, 5), rng.randint(0, 2)) for i in range(500)]
+    df = spark.createDataFrame(rows, "v long, a long, b long")
+    got = {r.v: (r.a_upto, r.b_upto) for r in layout.running_totals(df, "v", ["a", "b"], parts=7).collect()}
+    run_a = run_b = 0
+    for v, a, b in sorted(rows):
+        run_a, run_b = run_a + a, run_b + b
+        assert got[v] == (run_a, run_b)
