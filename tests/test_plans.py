@@ -92,3 +92,16 @@ def test_dimension_reports_aggregate_before_the_join(spark, sf001):
     join_at = plan.index("LeftOuter")
     assert "HashAggregate(keys=[product_id" in plan[join_at:]
     assert "TakeOrderedAndProject" in plan
+
+
+def test_numbered_lines_never_shuffle(spark, scratch):
+    from retail_marts.sources.stage import stage_lines
+    from tests.test_csv_load import ORDERS, _write
+
+    _write(os.path.join(scratch, "stage"), "orders/orders_000_000.csv", ORDERS)
+    with stage_lines(spark, os.path.join(scratch, "stage")) as lines:
+        plan = _plan(lines)
+    # the kept split table is computed with small aggregates; the lines side is above it
+    lines_side = plan.split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin" in lines_side and "InMemoryTableScan" in lines_side
+    assert "Exchange hashpartitioning" not in lines_side and "SortMergeJoin" not in lines_side
