@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_marts.functions.paths import scanned_file_path
+
 
 def cluster_by(df: DataFrame, key: str | list[str], files: int) -> DataFrame:
     """Rows of ``df`` range-partitioned on ``key`` into at most ``files`` parts, sorted.
@@ -37,7 +39,8 @@ def file_ranges(table: DataFrame, key: str, unit: str = FILE_UNIT) -> DataFrame:
     ``unit`` names the column that tells files apart; any other column can
     stand in for it (for example to measure a planned layout before writing).
     """
-    return table.select(F.col(unit).alias("file"), F.col(key).alias("k")).groupBy("file").agg(
+    file = scanned_file_path() if unit == FILE_UNIT else F.col(unit)
+    return table.select(file.alias("file"), F.col(key).alias("k")).groupBy("file").agg(
         F.min("k").alias("lo"), F.max("k").alias("hi")
     )
 
