@@ -18,6 +18,7 @@ from retail_marts.sources.raw import RawTables
 
 
 def models(spark: SparkSession, raw_dir: str) -> StarModels:
+    """The lazy staging models and star schema over a folder of raw tables."""
     return StarModels(spark, RawTables(spark, raw_dir))
 
 
@@ -25,26 +26,32 @@ def models(spark: SparkSession, raw_dir: str) -> StarModels:
 
 
 def stg_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders with an id: renamed timestamps and whole days to delivery."""
     return models(spark, raw_dir).stg_orders
 
 
 def stg_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items with an order id, shipping limit dropped."""
     return models(spark, raw_dir).stg_order_items
 
 
 def stg_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct customer rows with an id, zip dropped."""
     return models(spark, raw_dir).stg_customers
 
 
 def stg_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct (product, category) pairs, a missing category read as 'unknown'."""
     return models(spark, raw_dir).stg_products
 
 
 def stg_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments with an order id, sequence dropped, no deduplication."""
     return models(spark, raw_dir).stg_payments
 
 
 def staging_drop_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per staging model: raw rows, NULL-key rows, rows merged by DISTINCT, staged rows."""
     raw = RawTables(spark, raw_dir)
     parts = [staging.drop_report(m, raw[m.source]) for m in staging.MODELS.values()]
     out = parts[0]
@@ -54,21 +61,25 @@ def staging_drop_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows with customer, product and calendar attributes; no row is lost."""
     m = models(spark, raw_dir)
     return star.star_join(m.fact, m.dim_customer, m.dim_product, m.dim_date)
 
 
 def orphan_customer_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows whose customer is NULL or missing from the customer dimension."""
     m = models(spark, raw_dir)
     return star.orphans(m.fact, m.dim_customer, "customer_id")
 
 
 def orphan_product_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows whose product is NULL or missing from the product dimension."""
     m = models(spark, raw_dir)
     return star.orphans(m.fact, m.dim_product, "product_id")
 
 
 def fact_orders_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Number of fact rows (0 for an empty fact)."""
     return models(spark, raw_dir).fact.agg(F.count(F.lit(1)).alias("fact_orders_count"))
 
 
@@ -89,25 +100,30 @@ def raw_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dq_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gate row: fails when the fact is empty."""
     return quality.row_count_gate(models(spark, raw_dir).fact)
 
 
 def dq_orphaned_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gate row: fact rows without a customer; fails above 0."""
     m = models(spark, raw_dir)
     return quality.orphaned_customers_gate(m.fact, m.dim_customer)
 
 
 def dq_orphaned_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gate row: fact rows without a product; fails above 0."""
     m = models(spark, raw_dir)
     return quality.orphaned_products_gate(m.fact, m.dim_product)
 
 
 def dq_calendar_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gate row: fact rows whose order date has no calendar day (reported only)."""
     m = models(spark, raw_dir)
     return quality.calendar_coverage_gate(m.fact, m.dim_date)
 
 
 def dq_duplicate_dimension_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gate rows: dimension keys held by more than one row (reported only)."""
     m = models(spark, raw_dir)
     return quality.duplicate_key_gate(m.dim_customer, "customer_id", "duplicate_customer_keys").unionByName(
         quality.duplicate_key_gate(m.dim_product, "product_id", "duplicate_product_keys")
@@ -115,6 +131,7 @@ def dq_duplicate_dimension_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def star_verification(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows and both orphan counts in one row, never raising."""
     m = models(spark, raw_dir)
     return verification_counts(m.fact, m.dim_customer, m.dim_product)
 
@@ -146,72 +163,87 @@ def verification_counts(fact: DataFrame, dim_customer: DataFrame, dim_product: D
 def customer_spend(
     spark: SparkSession, raw_dir: str, start: str = JUNE_2017[0], end: str = JUNE_2017[1]
 ) -> DataFrame:
+    """Item spend per customer id over an inclusive order-date range."""
     return reports.customer_spend(models(spark, raw_dir).fact, start, end)
 
 
 def customer_spend_by_person(
     spark: SparkSession, raw_dir: str, start: str = JUNE_2017[0], end: str = JUNE_2017[1]
 ) -> DataFrame:
+    """Spend and distinct orders per person over an order-date range."""
     m = models(spark, raw_dir)
     return reports.customer_spend_by_person(m.fact, m.dim_customer, start, end)
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per calendar month of the order date."""
     return reports.monthly_revenue(models(spark, raw_dir).fact)
 
 
 def revenue_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per customer state."""
     m = models(spark, raw_dir)
     return reports.revenue_by_state(m.fact, m.dim_customer)
 
 
 def kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total revenue, distinct orders and mean delivery days (item grain)."""
     return reports.kpis(models(spark, raw_dir).fact)
 
 
 def avg_delivery_days_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean delivery days with each order counted once."""
     return reports.avg_delivery_days_per_order(models(spark, raw_dir).fact)
 
 
 def top_categories(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    """The k categories with the highest revenue, ranked."""
     m = models(spark, raw_dir)
     return reports.top_categories(m.fact, m.dim_product, k)
 
 
 def monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The three dashboard cards per calendar month."""
     return reports.monthly_kpis(models(spark, raw_dir).fact)
 
 
 def revenue_by_state_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per customer state and calendar month."""
     m = models(spark, raw_dir)
     return reports.revenue_by_state_month(m.fact, m.dim_customer)
 
 
 def delivery_days_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean delivery days per customer state, with the rows counted."""
     m = models(spark, raw_dir)
     return reports.delivery_days_by_state(m.fact, m.dim_customer)
 
 
 def top_categories_by_month(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-revenue categories within each month."""
     m = models(spark, raw_dir)
     return reports.top_categories_by_month(m.fact, m.dim_product, k)
 
 
 def quarterly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue and item rows per calendar quarter."""
     m = models(spark, raw_dir)
     return reports.quarterly_revenue(m.fact, m.dim_date)
 
 
 def revenue_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, item rows and distinct orders per weekday name."""
     m = models(spark, raw_dir)
     return reports.revenue_by_weekday(m.fact, m.dim_date)
 
 
 def seller_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, freight, item rows and distinct orders per seller."""
     return reports.seller_revenue(models(spark, raw_dir).fact)
 
 
 def payment_totals_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, amount, mean instalments and distinct orders per payment type."""
     return reports.payment_totals_by_type(models(spark, raw_dir).stg_payments)
 
 
@@ -219,16 +251,19 @@ def payment_totals_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approx_order_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct orders of the fact."""
     return approx.approx_order_count(models(spark, raw_dir).fact)
 
 
 def approx_monthly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct orders and customers per month."""
     return approx.approx_monthly_orders(models(spark, raw_dir).fact)
 
 
 def approx_spend_customers(
     spark: SparkSession, raw_dir: str, start: str = JUNE_2017[0], end: str = JUNE_2017[1]
 ) -> DataFrame:
+    """Estimated spending customers in a date range, with their exact spend."""
     return approx.approx_spend_customers(models(spark, raw_dir).fact, start, end)
 
 
@@ -236,35 +271,42 @@ def approx_spend_customers(
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order: item charges against payments, with the difference and a status."""
     m = models(spark, raw_dir)
     return reports.payment_reconciliation(m.fact, m.stg_payments)
 
 
 def late_delivery_rate_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered and late orders per customer state and purchase month."""
     m = models(spark, raw_dir)
     return reports.late_delivery_rate_by_state(m.stg_orders, m.dim_customer)
 
 
 def repeat_customer_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """New and returning persons per month of their first purchase."""
     m = models(spark, raw_dir)
     return reports.repeat_customer_share(m.stg_orders, m.dim_customer)
 
 
 def seller_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, item rows and sellers per seller state."""
     m = models(spark, raw_dir)
     return reports.seller_state_revenue(m.fact, RawTables(spark, raw_dir).sellers)
 
 
 def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, freight and freight share per category and month."""
     m = models(spark, raw_dir)
     return reports.freight_share_by_category(m.fact, m.dim_product)
 
 
 def payment_type_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment rows and amount per customer state and payment type."""
     m = models(spark, raw_dir)
     return reports.payment_type_by_state(m.stg_payments, m.stg_orders, m.dim_customer)
 
 
 def seller_handover(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller: items handed to the carrier, and those handed over late."""
     raw = RawTables(spark, raw_dir)
     return reports.seller_handover(raw.orders, raw.order_items)
