@@ -103,12 +103,17 @@ class MartWrite:
         self.wh.publish(MARTS, self.name, self.location, self.schema)
 
 
-def build_marts(wh: Warehouse, names=tuple(MART_BUILDERS)) -> None:
-    """Write the marts side by side (they are independent), then publish each."""
-    writes = [MartWrite(wh, name) for name in names]
+def write_side_by_side(writes: list[MartWrite]) -> None:
+    """Run independent mart writes together; Spark schedules their stages side by side."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(w.write) for w in writes]:
             done.result()
+
+
+def build_marts(wh: Warehouse, names=tuple(MART_BUILDERS)) -> None:
+    """Write the marts side by side (they are independent), then publish each."""
+    writes = [MartWrite(wh, name) for name in names]
+    write_side_by_side(writes)
     for w in writes:
         w.publish()
 
@@ -141,10 +146,12 @@ class Step:
 class Refresh:
     """The daily refresh as ordered steps: five views, three marts, then the gates.
 
-    Each mart is written completely before the catalog points at it, so a
-    refresh stopped after any step leaves every mart at its previous or its
-    new complete version; running all steps again converges to the same
-    tables as one clean run. Raw tables and the calendar are only read.
+    The three marts are written side by side in one step and only then
+    published one by one. Each mart is complete before the catalog points at
+    it, so a refresh stopped after any step (or inside the write step) leaves
+    every mart at its previous or its new complete version; running all steps
+    again converges to the same tables as one clean run. Raw tables and the
+    calendar are only read.
     """
 
     wh: Warehouse
@@ -152,9 +159,9 @@ class Refresh:
 
     def steps(self) -> list[Step]:
         out = [Step(f"view {m.name}", lambda m=m: publish_view(self.wh, m)) for m in MODELS.values()]
-        for name in MART_BUILDERS:
-            mart = MartWrite(self.wh, name)
-            out += [Step(f"write {name}", mart.write), Step(f"publish {name}", mart.publish)]
+        writes = [MartWrite(self.wh, name) for name in MART_BUILDERS]
+        out.append(Step("write marts", lambda: write_side_by_side(writes)))
+        out += [Step(f"publish {w.name}", w.publish) for w in writes]
         out.append(Step("gates", self._gates))
         return out
 
@@ -288,7 +295,7 @@ def refresh_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _gate_job(wh, lambda: refresh(wh))
 
 
-def refresh_restart(spark: SparkSession, raw_dir: str, stop_after: str = "write fact_orders") -> DataFrame:
+def refresh_restart(spark: SparkSession, raw_dir: str, stop_after: str = "publish dim_customer") -> DataFrame:
     """A refresh stopped after ``stop_after``, then run again to completion.
 
     Returns each mart's row count after the rerun.

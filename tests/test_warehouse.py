@@ -89,7 +89,7 @@ def test_refresh_is_idempotent_and_leaves_raw_untouched(spark, wh, raw_dir):
     assert wh.raw("orders").count() == 7
 
 
-@pytest.mark.parametrize("stop_after", ["view stg_customers", "write dim_customer", "publish dim_product", "write fact_orders"])
+@pytest.mark.parametrize("stop_after", ["view stg_customers", "write marts", "publish dim_customer", "publish dim_product"])
 def test_restart_converges_to_clean_run(spark, wh, raw_dir, stop_after):
     W.attach_raw(wh, raw_dir)
     W.build_dim_date(wh)
@@ -111,7 +111,7 @@ def test_reset_drops_catalog_entries_only(spark, wh, raw_dir):
 def test_vacuum_removes_only_own_unused_versions(spark, wh, raw_dir):
     W.attach_raw(wh, raw_dir)
     W.build_dim_date(wh)
-    W.Refresh(wh).run(stop_after="write fact_orders")
+    W.Refresh(wh).run(stop_after="write marts")
     leftover = [p for p in wh._made if "/fact_orders/" in p][-1]
     with pytest.raises(QualityGateError):
         W.refresh(wh)
