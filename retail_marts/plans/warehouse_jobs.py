@@ -84,6 +84,12 @@ MART_BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
+# Each output file of these marts is sorted on the column (a sort inside each
+# write task, no shuffle), so Parquet row groups cover narrow date ranges and
+# date-range reads skip the rest.
+MART_FILE_ORDER = {"fact_orders": "order_date"}
+
+
 @dataclass
 class MartWrite:
     """Two-phase replacement of one mart: write a complete version, then publish it."""
@@ -95,6 +101,8 @@ class MartWrite:
 
     def write(self) -> None:
         df = MART_BUILDERS[self.name](self.wh)
+        if self.name in MART_FILE_ORDER:
+            df = df.sortWithinPartitions(MART_FILE_ORDER[self.name])
         self.location = self.wh.new_version(MARTS, self.name)
         df.write.parquet(self.location)
         self.schema = df.schema

@@ -105,3 +105,17 @@ def test_numbered_lines_never_shuffle(spark, scratch):
     lines_side = plan.split("InMemoryRelation")[0]
     assert "BroadcastHashJoin" in lines_side and "InMemoryTableScan" in lines_side
     assert "Exchange hashpartitioning" not in lines_side and "SortMergeJoin" not in lines_side
+
+
+def test_stored_fact_files_are_sorted_by_date(spark, scratch, sf001):
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    wh.create_namespaces()
+    W.attach_raw(wh, sf001)
+    W.publish_views(wh)
+    W.build_marts(wh, ("fact_orders",))
+    stored = spark.read.parquet(wh.mart("fact_orders").inputFiles()[0])
+    dates = [r.order_date for r in stored.select("order_date").collect()]
+    assert dates == sorted(dates, key=lambda d: (d is not None, d))
+    assert wh.mart("fact_orders").count() == analytics.models(spark, sf001).fact.count()
