@@ -59,10 +59,13 @@ class BatchLoader:
         spark = batch.sparkSession
         out = f"{self.target}/{self.dataset}/batch-{batch_id:010d}"
         report = f"{self.target}/_files/{self.dataset}/batch-{batch_id:010d}"
-        if committed(spark, out) and committed(spark, report):
+        rows_done, report_done = committed(spark, out), committed(spark, report)
+        if rows_done and report_done:
             return
         with number_lines(batch, self.stage_root) as numbered:
-            write_load(classify_stage_lines(numbered.lines, self.dataset), out, mode="overwrite")
+            # committed rows are never rewritten: a later stream may have read their files
+            if not rows_done:
+                write_load(classify_stage_lines(numbered.lines, self.dataset), out, mode="overwrite")
             stored = spark.read.schema(STORED_LINE_DDL).parquet(out).groupBy("file_name").agg(
                 F.count(F.when(F.col("load_status") == LOADED, 1)).alias("loaded_rows"),
                 F.count(F.when(F.col("load_status") == REJECTED, 1)).alias("rejected_rows"),

@@ -132,3 +132,19 @@ def test_live_trend_keeps_at_most_two_versions(spark, scratch, sf001):
     folder = os.path.join(wh.root, wh.namespace("marts"), monthly_stream.RESULT_TABLE)
     assert 1 <= len([f for f in os.listdir(folder) if f.startswith("v")]) <= 2
     assert_same_rows([tuple(r) for r in wh.mart(monthly_stream.RESULT_TABLE).collect()], [tuple(r) for r in reports.monthly_revenue(fact).collect()])
+
+
+def test_replay_after_rows_committed_keeps_their_files(spark, scratch):
+    root, target = os.path.join(scratch, "stage"), os.path.join(scratch, "inc")
+    _stage(root, 3)
+    incremental.load_new_files(spark, root, target)
+    batch_dir = os.path.join(target, "orders", "batch-0000000000")
+    before = sorted(os.listdir(os.path.join(batch_dir, "load_status=loaded")))
+    # simulate a stop between the rows and the report: only the report is missing
+    report_dir = os.path.join(target, "_files", "orders", "batch-0000000000")
+    os.replace(os.path.join(report_dir, "_SUCCESS"), os.path.join(scratch, "moved_marker"))
+    loader = stage_ingest.BatchLoader(root, target, "orders")
+    scan = spark.read.text(os.path.join(root, "orders", "orders_000_000.csv"))
+    loader(stage_ingest.text_with_origin(scan), 0)
+    assert sorted(os.listdir(os.path.join(batch_dir, "load_status=loaded"))) == before
+    assert os.path.exists(os.path.join(report_dir, "_SUCCESS"))
