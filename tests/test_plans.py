@@ -108,8 +108,6 @@ def test_numbered_lines_never_shuffle(spark, scratch):
 
 
 def test_stored_fact_files_are_sorted_by_date(spark, scratch, sf001):
-    from pyspark.sql import functions as F
-
     wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix=f"t{uuid.uuid4().hex[:8]}")
     wh.create_namespaces()
     W.attach_raw(wh, sf001)

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import uuid
 
-import pytest
-
 from retail_marts.operators import reports
 from retail_marts.plans import analytics, incremental
 from retail_marts.plans.build import load_all
