@@ -84,8 +84,12 @@ class Warehouse:
     # -- namespaces ----------------------------------------------------------
 
     def create_namespaces(self) -> None:
+        """Create the three namespaces, each located under the warehouse root."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.namespace(layer))}")
+            ns = self.namespace(layer)
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {_quote(ns)} LOCATION {_text(f'{self.root}/{ns}.db')}"
+            )
 
     def reset(self) -> None:
         """Drop the raw tables, staging views and marts if present.
