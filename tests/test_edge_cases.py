@@ -111,3 +111,25 @@ def test_null_keys_spread_and_never_match(spark):
     assert 0.8 * SPREAD < spread <= SPREAD
     dim = spark.createDataFrame([("p1", "toys")], "product_id string, product_category_name string")
     assert star.orphans(fact, dim, "product_id").count() == 2000
+
+
+def test_payment_reconciliation_statuses(spark):
+    from retail_marts.operators import reports
+
+    # made-up orders: exact, over, under, unpaid, payment without amount, payment without items
+    fact = spark.createDataFrame(
+        [("a", 10.0, 1.0), ("a", 5.0, 0.0), ("b", 10.0, None), ("c", 10.0, 0.0), ("d", 3.0, 0.0), ("e", 1.0, 1.0)],
+        "order_id string, price double, freight_value double",
+    )
+    payments = spark.createDataFrame(
+        [("a", 16.0), ("b", 12.5), ("c", 9.99), ("e", None), ("f", 4.0)], "order_id string, payment_value double"
+    )
+    got = {r.order_id: (r.status, r.difference) for r in reports.payment_reconciliation(fact, payments).collect()}
+    assert got == {
+        "a": ("matched", 0.0),
+        "b": ("overpaid", 2.5),
+        "c": ("underpaid", pytest.approx(-0.01)),
+        "d": ("unpaid", None),
+        "e": ("unknown", None),
+        "f": ("no_items", None),
+    }
