@@ -4,8 +4,8 @@ The overlaps of all documents are a sparse matrix product: the incidence of
 documents by n-grams times its transpose. Only cells that can reach the
 similarity are computed. Two sets that are alike enough share one of their few
 rarest n-grams, so blocks of the product are formed by documents that share
-one; bounds from the sets' sizes, and from where the shared n-gram stands in
-each, discard pairs before their overlap is counted.
+one; bounds from the sets' sizes, and from how many of the rarest n-grams they
+share, discard pairs before their whole overlap is counted.
 
 Documents with equal sets are one row of the matrix. Within a block only enough
 links are kept to connect what belongs together, so a large group of copies
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.batches import slices, words
@@ -34,6 +34,8 @@ MOST_FREQUENT = 1 << 20
 PAIRWISE = 16
 #: Documents on a side of a block.
 BLOCK = 256
+#: Flags in a broadcast table of hashes, a multiple of 64.
+SLOTS = 1 << 24
 #: N-grams multiplied at once in a block.
 COLUMNS = 4096
 
@@ -60,12 +62,32 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return found
 
 
-def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+def node_of(ngrams: np.ndarray) -> int:
+    """The name of a set: a hash of all of it."""
+    return xxhash.xxh64_intdigest(ngrams.tobytes(), len(ngrams) & 0xFFFF) - (1 << 63)
+
+
+def most_frequent(counts: DataFrame) -> np.ndarray:
+    """The n-grams of ``counts`` (ngram, times), rarest first; of more than MOST_FREQUENT, the most frequent."""
+    counts = stored(counts, "frequent")
+    size = F.floor(4 * F.log2("times"))
+    sizes = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    least, total = 0, 0
+    for row in sizes:
+        total += row["count"]
+        if total > MOST_FREQUENT:
+            least = row["size"] + 1
+            break
+    return counts.where(size >= least).toPandas().sort_values(["times", "ngram"])["ngram"].to_numpy(np.int64)
+
+
+def frequent_ngrams(docs: DataFrame, n: int, percent: int) -> np.ndarray:
     """Hashes of frequent n-grams, the most frequent last.
 
-    Each task counts the documents of each n-gram and passes on those that it
-    met twice, so few are shuffled. The order only decides how much work is
-    done, never the result, so counts needn't be exact.
+    First each task counts the documents of each n-gram and passes on those
+    that it met twice, so few are shuffled. What this leaves among the rarest
+    n-grams of the sets is counted exactly. The order only decides how much
+    work is done, never the result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,17 +96,12 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
             found, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.int64), np.zeros(0, np.int64))
             yield pa.record_batch({"ngram": found[times > 1], "times": times[times > 1]})
 
-    counts = docs.select("text").mapInArrow(count, "ngram long, times long").groupBy("ngram").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT)
-    counts = stored(counts, "frequent")
-    sizes = counts.groupBy(F.floor(4 * F.log2("times")).alias("size")).count().orderBy(F.desc("size")).collect()
-    least, total = 0, 0
-    for row in sizes:
-        total += row["count"]
-        if total > MOST_FREQUENT:
-            least = row["size"] + 1
-            break
-    rows = counts.where(F.floor(4 * F.log2("times")) >= least).toPandas()
-    return rows.sort_values(["times", "ngram"])["ngram"].to_numpy(np.int64)
+    total = F.sum("times").alias("times")
+    first = docs.select("text").mapInArrow(count, "ngram long, times long").groupBy("ngram").agg(total).where(F.col("times") >= FREQUENT)
+    first = stored(first, "frequent")
+    rarest = prefixes(docs, n, percent, most_frequent(first)).select(F.explode("rarest").alias("ngram"), F.lit(1).alias("times"))
+    more = rarest.groupBy("ngram").agg(total).where(F.col("times") >= FREQUENT)
+    return most_frequent(first.union(more).groupBy("ngram").agg(F.max("times").alias("times")))
 
 
 def prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -101,17 +118,36 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Dat
                 rank = np.where(hashes[at] == own, by_hash[at] + 1, 0) if len(hashes) else np.zeros(len(own), np.int64)
                 length = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                 rarest.append(own[np.argsort(rank, kind="stable")[:length]])
-            node = [xxhash.xxh64_intdigest(s.tobytes(), len(s)) - (1 << 63) for s in sets]
+            node = [node_of(s) for s in sets]
             yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array(node, pa.int64()), "rarest": pa.array(rarest, pa.list_(pa.int64()))})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, rarest array<long>")
 
 
-def alike_enough(a: Column, b: Column, percent: int) -> Column:
-    """Whether sizes and places allow that ``ngram`` is the first that a and b share and that they are alike."""
-    least = percent * (a["size"] + b["size"])
-    most = 1 + F.least(a["size"] - a["at"], b["size"] - b["at"]) - 1
-    return (100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"])) & ((100 + percent) * most >= least)
+def slots(values: np.ndarray) -> np.ndarray:
+    return values.view(np.uint64) % np.uint64(SLOTS)
+
+
+def seen(frame: DataFrame, column: str) -> np.ndarray:
+    """A table of SLOTS flags that says which hashes may be in the column: never wrong about one that is."""
+    slot = frame.select(F.pmod(F.col(column), F.lit(SLOTS)).alias("slot"))
+    found = slot.groupBy(F.expr("slot div 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits")).toPandas()
+    flags = np.zeros(SLOTS // 64, np.int64)
+    flags[found["word"].to_numpy(np.int64)] = found["bits"]
+    return np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
+
+
+def places(rows: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """Where each set has the n-grams that may be ``repeated``: node, size, ngram."""
+    shared = rows.sparkSession.sparkContext.broadcast(repeated)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ngrams, sizes = batch.column("rarest").flatten().to_numpy(), np.diff(batch.column("rarest").offsets.to_numpy())
+            row, kept = np.repeat(np.arange(batch.num_rows), sizes), shared.value[slots(ngrams)]
+            yield pa.record_batch({"node": batch.column("node").to_numpy()[row[kept]], "size": batch.column("n_shingles").to_numpy()[row[kept]], "ngram": ngrams[kept]})
+
+    return rows.select("node", "n_shingles", "rarest").mapInArrow(run, "node long, size long, ngram long")
 
 
 def block_links(percent: int):
@@ -159,14 +195,18 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     an empty set and are linked with nothing. A null doc_id is linked like any
     other and never names a component unless all its members are null.
     """
-    rows = stored(prefixes(docs, n, percent, frequent_ngrams(docs, n)), "prefixes")
-    nodes = rows.where("n_shingles > 0").dropDuplicates(["node"]).select("node", F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("at", "ngram"))
-    counts = nodes.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(nodes.join(counts, "ngram"), "shared")
-
-    few = shared.where(F.col("n") <= PAIRWISE).groupBy("ngram").agg(F.array_sort(F.collect_list(F.struct("node", "size", "at"))).alias("members"))
-    pairs = F.flatten(F.transform("members", lambda a: F.transform(F.filter("members", lambda b: (a["node"] < b["node"]) & alike_enough(a, b, percent)), lambda b: F.struct(a["node"].alias("a"), b["node"].alias("b")))))
-    pairs = stored(few.select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct(), "pairs")
+    rows = stored(prefixes(docs, n, percent, frequent_ngrams(docs, n, percent)), "prefixes")
+    repeated = rows.select(F.explode("rarest").alias("ngram")).groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1")
+    own = stored(places(rows, seen(repeated, "ngram")).dropDuplicates(["ngram", "node"]), "places")
+    shared = stored(own.join(own.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1"), "ngram"), "shared")
+
+    # What two sets share stands among the rarest n-grams of both, or after those of one of them.
+    few = shared.where(F.col("n") <= PAIRWISE).groupBy("ngram").agg(F.array_sort(F.collect_list(F.struct("node", "size"))).alias("members"))
+    near = lambda a, b: (a["node"] < b["node"]) & (100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
+    pairs = F.flatten(F.transform("members", lambda a: F.transform(F.filter("members", lambda b: near(a, b)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    counted = few.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.count("*").alias("common"))
+    most = F.col("common") + F.ceil(percent * F.greatest("a.size", "b.size") / 100) - 1
+    pairs = stored(counted.where((100 + percent) * most >= percent * (F.col("a.size") + F.col("b.size"))).select("a.node", F.col("b.node").alias("other")).toDF("a", "b"), "pairs")
 
     # a group of many is cut into parts, and each pair of parts is a block
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -178,9 +218,8 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     same = cells.groupBy("ngram", "i", "j").agg(F.sum(F.xxhash64("node", "side").cast("decimal(20,0)")).alias("block")).groupBy("block").agg(F.min(F.struct("ngram", "i", "j")).alias("cell")).select("cell.*")
     cells = stored(cells.join(same, ["ngram", "i", "j"]), "cells")
 
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(cells.select("node")).distinct()
-    chosen = rows.join(needed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).dropna()
-    sets = stored(with_sets(docs, chosen, n), "sets")
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(cells.select("node"))
+    sets = stored(ngram_sets_of(docs, seen(needed, "node"), n), "sets")
     one, two = (sets.select(F.col("node").alias(x), F.col("ngrams").alias(f"set_{x}")) for x in "ab")
     overlap = F.size(F.array_intersect("set_a", "set_b"))
     alike = 100 * overlap >= percent * (F.size("set_a") + F.size("set_b") - overlap)
@@ -195,12 +234,15 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     return full.join(smallest, "group").select("doc_id", "n_shingles", "component_id").union(empty)
 
 
-def with_sets(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
-    """The n-gram sets of the chosen (node, doc_id)."""
+def ngram_sets_of(docs: DataFrame, needed: np.ndarray, n: int) -> DataFrame:
+    """The distinct n-gram sets whose node may be ``needed``."""
+    shared = docs.sparkSession.sparkContext.broadcast(needed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = ngram_sets(batch.column("text"), n)
-            yield pa.record_batch({"node": pa.array([xxhash.xxh64_intdigest(s.tobytes(), len(s)) - (1 << 63) for s in sets], pa.int64()), "ngrams": pa.array(sets, pa.list_(pa.int64()))})
+            nodes = np.array([node_of(s) for s in sets], np.int64)
+            kept = np.flatnonzero(shared.value[slots(nodes)])
+            yield pa.record_batch({"node": nodes[kept], "ngrams": pa.array([sets[k] for k in kept], pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(run, "node long, ngrams array<long>").dropDuplicates(["node"])
+    return docs.select("text").mapInArrow(run, "node long, ngrams array<long>").dropDuplicates(["node"])
