@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accumulator type: twelve integer digits and six decimals per value.
-MONEY = "decimal(18,6)"
+# Accumulator type: 22 integer digits and six decimals per value.
+MONEY = "decimal(28,6)"
 
 
 def money(col: Column | str) -> Column:

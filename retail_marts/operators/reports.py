@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_marts.functions.keys import spread_null_key
 from retail_marts.functions.money import money, money_sum, partial_sum, to_amount
 from retail_marts.operators.star import on_calendar
 
@@ -60,9 +61,10 @@ def customer_spend_by_person(
         .groupBy("customer_id", "order_id")
         .agg(money_sum("price").alias("_spend"))
     )
-    people = dim_customer.select("customer_id", "customer_unique_id")
+    people = dim_customer.select(F.col("customer_id").alias("_key"), "customer_unique_id")
     return (
-        per_order.join(people, "customer_id", "left")
+        per_order.withColumn("_key", spread_null_key("customer_id", "order_id"))
+        .join(people, "_key", "left")
         .groupBy("customer_unique_id")
         .agg(
             to_amount(partial_sum("_spend")).alias("total_spend"),
@@ -240,18 +242,32 @@ def payment_totals_by_type(stg_payments: DataFrame) -> DataFrame:
 # -- further analysis of the same marts ----------------------------------------------
 
 
-def payment_reconciliation(fact: DataFrame, stg_payments: DataFrame) -> DataFrame:
+def join_states(rows: DataFrame, dim_customer: DataFrame, *spread_by: str) -> DataFrame:
+    """``rows`` with each distinct state of their customer_id, NULL for unknown ids.
+
+    NULL ids are spread by a hash of ``spread_by`` instead of meeting in one task.
+    """
+    states = dim_customer.select(F.col("customer_id").alias("_key"), "customer_state").distinct()
+    keyed = rows.withColumn("_key", spread_null_key("customer_id", *spread_by))
+    return keyed.join(states, "_key", "left").drop("_key")
+
+
+def payment_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Per order: item charges (price + freight) against staged payments.
 
-    Both sides are reduced to one row per order_id before the full outer
-    join, so the join meets two aggregates already partitioned on its key.
-    status is 'matched', 'overpaid' or 'underpaid' by the exact difference,
-    'unpaid' for fact orders without payment rows, 'unknown' when the payment
-    rows carry no amount, and 'no_items' for payments of orders absent from
-    the fact.
+    Each item of an existing order is charged once, however often the order's
+    row is repeated. Both sides are reduced to one row per order_id before the
+    full outer join, so the join meets two aggregates already partitioned on
+    its key. status is 'matched', 'overpaid' or 'underpaid' by the exact
+    difference, 'unpaid' for orders without payment rows, 'unknown' when an
+    item's price or freight is missing or the payment rows carry no amount,
+    and 'no_items' for payments of orders without items.
     """
-    charged = fact.groupBy("order_id").agg(
-        F.sum(F.coalesce(money("price"), F.lit(0)) + F.coalesce(money("freight_value"), F.lit(0))).alias("_charged")
+    amount = money("price") + money("freight_value")
+    charged = (
+        stg_order_items.join(stg_orders, "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.when(F.count(amount) == F.count(F.lit(1)), F.sum(amount)).alias("_charged"), F.lit(1).alias("_items"))
     )
     paid = stg_payments.groupBy("order_id").agg(
         money_sum("payment_value").alias("_paid"), F.count(F.lit(1)).alias("_payments")
@@ -259,9 +275,9 @@ def payment_reconciliation(fact: DataFrame, stg_payments: DataFrame) -> DataFram
     both = charged.join(paid, "order_id", "full")
     difference = F.col("_paid") - F.col("_charged")
     status = (
-        F.when(F.col("_charged").isNull(), F.lit("no_items"))
+        F.when(F.col("_items").isNull(), F.lit("no_items"))
         .when(F.col("_payments").isNull(), F.lit("unpaid"))
-        .when(F.col("_paid").isNull(), F.lit("unknown"))
+        .when(F.col("_paid").isNull() | F.col("_charged").isNull(), F.lit("unknown"))
         .when(difference > 0, F.lit("overpaid"))
         .when(difference < 0, F.lit("underpaid"))
         .otherwise(F.lit("matched"))
@@ -279,19 +295,18 @@ def late_delivery_rate_by_state(stg_orders: DataFrame, dim_customer: DataFrame)
     """Delivered and late orders per customer state and purchase month.
 
     An order is late when its delivery date is after its promised date.
-    Orders are first counted per customer_id, then joined to the customer
-    rows of that id (unmatched ids under a NULL state).
+    Repeated order rows count once. Orders are first counted per customer_id,
+    then joined to the states of that id (unmatched ids under a NULL state).
     """
-    delivered = stg_orders.where(F.col("delivered_ts").isNotNull())
+    delivered = stg_orders.where(F.col("delivered_ts").isNotNull()).dropDuplicates(["order_id"])
     late = F.col("delivered_ts").cast("date") > F.col("estimated_delivery_ts").cast("date")
     per_customer = delivered.groupBy(
         "customer_id",
         F.year("purchase_ts").alias("year"),
         F.month("purchase_ts").alias("month"),
     ).agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(late, 1)).alias("_late"))
-    states = dim_customer.select("customer_id", "customer_state")
     totals = (
-        per_customer.join(states, "customer_id", "left")
+        join_states(per_customer, dim_customer, "year", "month", "_n")
         .groupBy("customer_state", "year", "month")
         .agg(F.sum("_n").alias("delivered_orders"), F.sum("_late").alias("late_orders"))
     )
@@ -311,7 +326,7 @@ def repeat_customer_share(stg_orders: DataFrame, dim_customer: DataFrame) -> Dat
     A person is a customer_unique_id; orders reach it through every customer
     row of their customer_id. Orders of ids without a person are left out.
     """
-    people = dim_customer.select("customer_id", "customer_unique_id").distinct()
+    people = dim_customer.where("customer_unique_id IS NOT NULL").select("customer_id", "customer_unique_id").distinct()
     orders = stg_orders.select("order_id", "customer_id", "purchase_ts").join(people, "customer_id", "inner")
     per_person = orders.groupBy("customer_unique_id").agg(
         F.min("purchase_ts").alias("_first"), F.count_distinct("order_id").alias("_orders")
@@ -379,17 +394,16 @@ def payment_type_by_state(stg_payments: DataFrame, stg_orders: DataFrame, dim_cu
 
     Payments reach a state through their order's customer_id (distinct
     order/customer pairs of the staged orders) and every customer row of that
-    id; payments of unknown orders or customers fall under a NULL state.
+    id, each state once; payments of unknown orders or customers fall under a
+    NULL state.
     Payments are first reduced to one row per (order, type).
     """
     per_order = stg_payments.groupBy("order_id", "payment_type").agg(
         F.count(F.lit(1)).alias("_rows"), money_sum("payment_value").alias("_value")
     )
     owners = stg_orders.select("order_id", "customer_id").distinct()
-    states = dim_customer.select("customer_id", "customer_state")
     totals = (
-        per_order.join(owners, "order_id", "left")
-        .join(states, "customer_id", "left")
+        join_states(per_order.join(owners, "order_id", "left"), dim_customer, "order_id", "payment_type")
         .groupBy("customer_state", "payment_type")
         .agg(F.sum("_rows").alias("payment_rows"), partial_sum("_value").alias("_value"))
     )
@@ -400,14 +414,16 @@ def seller_handover(raw_orders: DataFrame, raw_order_items: DataFrame) -> DataFr
     """Per seller: items handed to the carrier, and those handed over after their limit.
 
     Reads the raw layer, since staging drops both the carrier date and the
-    shipping limit. Items join their order on order_id (rows without an order
-    id never join); an item counts when both times are known and is late when
+    shipping limit. Items join their order on order_id, once however often its
+    row is repeated (rows without an order id never join); an item counts when both times are known and is late when
     the order reached the carrier after the item's shipping limit. Counts
     aggregate map-side, so the seller holding a tenth of all items costs one
     partial row per task.
     """
-    orders = raw_orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.col("order_delivered_carrier_date").alias("_handed")
+    orders = (
+        raw_orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("order_delivered_carrier_date").alias("_handed"))
     )
     items = raw_order_items.where(F.col("order_id").isNotNull()).select(
         "order_id", "seller_id", F.col("shipping_limit_date").alias("_limit")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.functions.keys import spread_null_key
 from retail_marts.operators import approx, quality, reports, staging, star
 from retail_marts.operators.reports import JUNE_2017
 from retail_marts.plans.models import StarModels
@@ -139,21 +140,20 @@ def star_verification(spark: SparkSession, raw_dir: str) -> DataFrame:
 def verification_counts(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Fact rows and both orphan counts in one row, nothing asserted.
 
-    The three counts are tagged rows of one union, then folded into columns
-    by a single aggregate.
+    The fact is built once: it looks its keys up in the distinct keys of each
+    dimension, and one aggregate counts the rows and the misses.
     """
-    tagged = (
-        fact.select(F.lit(1).alias("_f"), F.lit(0).alias("_c"), F.lit(0).alias("_p"))
-        .unionByName(star.orphans(fact, dim_customer, "customer_id").select(
-            F.lit(0).alias("_f"), F.lit(1).alias("_c"), F.lit(0).alias("_p")))
-        .unionByName(star.orphans(fact, dim_product, "product_id").select(
-            F.lit(0).alias("_f"), F.lit(0).alias("_c"), F.lit(1).alias("_p")))
+    customers = dim_customer.select(F.col("customer_id").alias("_customer")).distinct()
+    products = dim_product.select(F.col("product_id").alias("_product")).distinct()
+    found = (
+        fact.select("customer_id", "product_id", "order_id")
+        .join(customers, spread_null_key("customer_id", "order_id", "product_id") == F.col("_customer"), "left")
+        .join(products, spread_null_key("product_id", "order_id", "customer_id") == F.col("_product"), "left")
     )
-    zero = F.lit(0).cast("bigint")
-    return tagged.agg(
-        F.coalesce(F.sum("_f").cast("bigint"), zero).alias("fact_orders_count"),
-        F.coalesce(F.sum("_c").cast("bigint"), zero).alias("orphaned_customers"),
-        F.coalesce(F.sum("_p").cast("bigint"), zero).alias("orphaned_products"),
+    return found.agg(
+        F.count(F.lit(1)).alias("fact_orders_count"),
+        F.count(F.when(F.col("_customer").isNull(), 1)).alias("orphaned_customers"),
+        F.count(F.when(F.col("_product").isNull(), 1)).alias("orphaned_products"),
     )
 
 
@@ -273,7 +273,7 @@ def approx_spend_customers(
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per order: item charges against payments, with the difference and a status."""
     m = models(spark, raw_dir)
-    return reports.payment_reconciliation(m.fact, m.stg_payments)
+    return reports.payment_reconciliation(m.stg_orders, m.stg_order_items, m.stg_payments)
 
 
 def late_delivery_rate_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -269,11 +269,11 @@ FROM stg_payments GROUP BY payment_type
 PAYMENT_RECONCILIATION_SQL = _q("""
 SELECT COALESCE(c.order_id, p.order_id) AS order_id, c.charged, p.paid, p.paid - c.charged AS difference,
        CASE WHEN c.order_id IS NULL THEN 'no_items' WHEN p.order_id IS NULL THEN 'unpaid'
-            WHEN p.paid IS NULL THEN 'unknown'
+            WHEN p.paid IS NULL OR c.charged IS NULL THEN 'unknown'
             WHEN round(p.paid - c.charged, 6) > 0 THEN 'overpaid'
             WHEN round(p.paid - c.charged, 6) < 0 THEN 'underpaid' ELSE 'matched' END AS status
-FROM (SELECT order_id, sum(COALESCE(price, 0) + COALESCE(freight_value, 0)) AS charged
-      FROM fact_orders GROUP BY order_id) c
+FROM (SELECT order_id, CASE WHEN count(price + freight_value) = count(*) THEN sum(price + freight_value) END AS charged
+      FROM stg_order_items WHERE order_id IN (SELECT order_id FROM stg_orders) GROUP BY order_id) c
 FULL JOIN (SELECT order_id, sum(payment_value) AS paid FROM stg_payments GROUP BY order_id) p
   ON c.order_id = p.order_id
 """)
@@ -283,8 +283,8 @@ SELECT c.customer_state, CAST(year(o.purchase_ts) AS INTEGER) AS year,
        CAST(month(o.purchase_ts) AS INTEGER) AS month, count(*) AS delivered_orders,
        count(*) FILTER (WHERE CAST(o.delivered_ts AS DATE) > CAST(o.estimated_delivery_ts AS DATE)) AS late_orders,
        count(*) FILTER (WHERE CAST(o.delivered_ts AS DATE) > CAST(o.estimated_delivery_ts AS DATE)) / count(*) AS late_share
-FROM stg_orders o LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
-WHERE o.delivered_ts IS NOT NULL
+FROM (SELECT DISTINCT ON (order_id) * FROM stg_orders WHERE delivered_ts IS NOT NULL) o
+LEFT JOIN (SELECT DISTINCT customer_id, customer_state FROM dim_customer) c ON o.customer_id = c.customer_id
 GROUP BY 1, 2, 3
 """)
 
@@ -294,7 +294,8 @@ SELECT CAST(year(first_ts) AS INTEGER) AS year, CAST(month(first_ts) AS INTEGER)
        count(*) FILTER (WHERE orders > 1) / count(*) AS repeat_share
 FROM (SELECT p.customer_unique_id, min(o.purchase_ts) AS first_ts, count(DISTINCT o.order_id) AS orders
       FROM stg_orders o
-      JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM dim_customer) p ON o.customer_id = p.customer_id
+      JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM dim_customer
+            WHERE customer_unique_id IS NOT NULL) p ON o.customer_id = p.customer_id
       GROUP BY p.customer_unique_id)
 WHERE first_ts IS NOT NULL
 GROUP BY 1, 2
@@ -342,7 +343,7 @@ PAYMENT_TYPE_BY_STATE_SQL = _q("""
 SELECT c.customer_state, pay.payment_type, count(*) AS payment_rows, sum(pay.payment_value) AS total_value
 FROM stg_payments pay
 LEFT JOIN (SELECT DISTINCT order_id, customer_id FROM stg_orders) o ON pay.order_id = o.order_id
-LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
+LEFT JOIN (SELECT DISTINCT customer_id, customer_state FROM dim_customer) c ON o.customer_id = c.customer_id
 GROUP BY 1, 2
 """)
 
@@ -350,7 +351,9 @@ SELLER_HANDOVER_SQL = """
 SELECT i.seller_id, count(*) AS handed_items,
        count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS late_items,
        count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) / count(*) AS late_share
-FROM raw_order_items i JOIN raw_orders o ON i.order_id = o.order_id
+FROM raw_order_items i
+JOIN (SELECT order_id, min(order_delivered_carrier_date) AS order_delivered_carrier_date
+      FROM raw_orders GROUP BY order_id) o ON i.order_id = o.order_id
 WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL
 GROUP BY i.seller_id
 """

@@ -13,6 +13,7 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,16 @@ from retail_marts.operators.quality import GateResult, QualityGateError
 from retail_marts.operators.staging import MODELS, StagingModel
 from retail_marts.schemas import DATASETS
 from retail_marts.sources.raw import raw_location
-from retail_marts.sources.scratch import fresh_folder
+from retail_marts.sources.scratch import fresh_folder, path_part
 from retail_marts.sources.warehouse import MARTS, RAW, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
 GATE_RESULTS = "dq_results"
 
+#: How long a replaced version of a mart can still be read.
+KEEP_VERSIONS = timedelta(days=2)
+
 
 # -- building blocks ---------------------------------------------------------------
 
@@ -190,25 +194,28 @@ class Refresh:
 
 
 def refresh(wh: Warehouse, retries: int = 1) -> list[GateResult]:
-    """Rebuild views and marts, then gate them; retried once after a failure.
+    """Rebuild views and marts, then gate them; a failed step is retried by itself.
 
     Raises ``QualityGateError`` listing every failed gate, after the marts
     have been replaced (so the failed build stays visible for inspection).
     Version folders this warehouse wrote and no longer uses (superseded
-    marts, leftovers of a stopped run) are deleted at the end.
+    marts, leftovers of a stopped run) are deleted once they are older than
+    ``KEEP_VERSIONS``, so DataFrames opened before a refresh can still be read.
     """
-    attempt = 0
+    job = Refresh(wh)
     try:
-        while True:
-            try:
-                return Refresh(wh).run()
-            except Exception:
-                if attempt >= retries:
-                    raise
-                attempt += 1
-                log.warning("refresh failed, retrying (%d of %d)", attempt, retries)
+        for step in job.steps():
+            for left in range(retries, -1, -1):
+                try:
+                    step.run()
+                    break
+                except Exception:
+                    if not left:
+                        raise
+                    log.warning("refresh step %r failed, retrying", step.name)
+        return job.results
     finally:
-        wh.vacuum()
+        wh.vacuum(KEEP_VERSIONS)
 
 
 # -- entry points over a folder of raw tables -----------------------------------------
@@ -220,14 +227,39 @@ def _warehouse_over(spark: SparkSession, raw_dir: str, label: str) -> Warehouse:
     return wh
 
 
-def _built(spark: SparkSession, raw_dir: str, label: str) -> Warehouse:
+def _built(spark: SparkSession, raw_dir: str, label: str, marts_needed=tuple(MART_BUILDERS)) -> Warehouse:
+    """A warehouse with the views and the marts that a job reads."""
     wh = _warehouse_over(spark, raw_dir, label)
     publish_views(wh)
-    build_dim_date(wh)
-    build_marts(wh)
+    build_marts(wh, marts_needed)
     return wh
 
 
+def _staged(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """Publish a staging model as a view of a warehouse and read it."""
+    return publish_view(_warehouse_over(spark, raw_dir, "staging"), MODELS[name])
+
+
+def stg_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _staged(spark, raw_dir, "stg_orders")
+
+
+def stg_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _staged(spark, raw_dir, "stg_order_items")
+
+
+def stg_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _staged(spark, raw_dir, "stg_customers")
+
+
+def stg_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _staged(spark, raw_dir, "stg_products")
+
+
+def stg_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _staged(spark, raw_dir, "stg_payments")
+
+
 def publish_staging_views(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _warehouse_over(spark, raw_dir, "views")
     publish_views(wh)
@@ -274,19 +306,19 @@ def _store_then_enforce(wh: Warehouse, gate: DataFrame) -> list[GateResult]:
 
 
 def dq_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _built(spark, raw_dir, "gate-rows")
+    wh = _built(spark, raw_dir, "gate-rows", ("fact_orders",))
     gate = quality.row_count_gate(wh.mart("fact_orders"))
     return _gate_job(wh, lambda: _store_then_enforce(wh, gate))
 
 
 def dq_orphaned_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _built(spark, raw_dir, "gate-customers")
+    wh = _built(spark, raw_dir, "gate-customers", ("fact_orders", "dim_customer"))
     gate = quality.orphaned_customers_gate(wh.mart("fact_orders"), wh.mart("dim_customer"))
     return _gate_job(wh, lambda: _store_then_enforce(wh, gate))
 
 
 def dq_orphaned_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _built(spark, raw_dir, "gate-products")
+    wh = _built(spark, raw_dir, "gate-products", ("fact_orders", "dim_product"))
     gate = quality.orphaned_products_gate(wh.mart("fact_orders"), wh.mart("dim_product"))
     return _gate_job(wh, lambda: _store_then_enforce(wh, gate))
 
@@ -380,10 +412,12 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- layout and reuse ---------------------------------------------------------------------
 
-CLUSTER_FILES = 8
+def _partitions(spark: SparkSession) -> int:
+    """As many files as a shuffle has partitions, which is set to suit the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def cluster_fact(wh: Warehouse, files: int = CLUSTER_FILES, key: str = "order_date") -> DataFrame:
+def cluster_fact(wh: Warehouse, files: int, key: str = "order_date") -> DataFrame:
     """Rewrite the stored fact clustered on ``key`` into at most ``files`` files.
 
     The per-file key ranges are stored beside it (``fact_orders_file_ranges``)
@@ -399,9 +433,17 @@ def cluster_fact(wh: Warehouse, files: int = CLUSTER_FILES, key: str = "order_da
 
 
 def spend_from_clustered(wh: Warehouse, start: str, end: str) -> DataFrame:
-    """customer_spend reading only the clustered fact files whose dates meet the range."""
-    files = layout.matching_files(wh.mart("fact_orders_file_ranges"), start, end)
+    """customer_spend reading only the clustered fact files whose dates meet the range.
+
+    Ranges of a fact that has since been rebuilt don't describe its files; the
+    whole table is then read.
+    """
     fact = wh.mart("fact_orders")
+    ranges = wh.mart("fact_orders_file_ranges")
+    described = ranges.select("file").first()
+    if described and not any(path_part(f).rsplit("/", 1)[0] == path_part(described.file).rsplit("/", 1)[0] for f in fact.inputFiles()[:1]):
+        return reports.customer_spend(fact, start, end)
+    files = layout.matching_files(ranges, start, end)
     if files:
         fact = wh.spark.read.schema(fact.schema).parquet(*files)
     else:
@@ -409,14 +451,14 @@ def spend_from_clustered(wh: Warehouse, start: str, end: str) -> DataFrame:
     return reports.customer_spend(fact, start, end)
 
 
-def cluster_fact_by_date(spark: SparkSession, raw_dir: str, files: int = CLUSTER_FILES) -> DataFrame:
-    wh = _built(spark, raw_dir, "cluster")
-    return cluster_fact(wh, files)
+def cluster_fact_by_date(spark: SparkSession, raw_dir: str, files: int | None = None) -> DataFrame:
+    wh = _built(spark, raw_dir, "cluster", ("fact_orders",))
+    return cluster_fact(wh, files or _partitions(spark))
 
 
-def clustering_info(spark: SparkSession, raw_dir: str, files: int = CLUSTER_FILES) -> DataFrame:
-    wh = _built(spark, raw_dir, "cluster-info")
-    cluster_fact(wh, files)
+def clustering_info(spark: SparkSession, raw_dir: str, files: int | None = None) -> DataFrame:
+    wh = _built(spark, raw_dir, "cluster-info", ("fact_orders",))
+    cluster_fact(wh, files or _partitions(spark))
     return layout.clustering_info(wh.mart("fact_orders"), "order_date")
 
 
@@ -425,10 +467,10 @@ def clustered_customer_spend(
     raw_dir: str,
     start: str = reports.JUNE_2017[0],
     end: str = reports.JUNE_2017[1],
-    files: int = CLUSTER_FILES,
+    files: int | None = None,
 ) -> DataFrame:
-    wh = _built(spark, raw_dir, "cluster-spend")
-    cluster_fact(wh, files)
+    wh = _built(spark, raw_dir, "cluster-spend", ("fact_orders",))
+    cluster_fact(wh, files or _partitions(spark))
     return spend_from_clustered(wh, start, end)
 
 

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import threading
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from retail_marts.functions.keys import spread_null_key
 from retail_marts.schemas import DATASETS
 from retail_marts.sources.files import delete
 
@@ -30,6 +31,9 @@ STAGING_VIEWS = ("stg_orders", "stg_order_items", "stg_customers", "stg_products
 CORE_MARTS = ("fact_orders", "dim_customer", "dim_product", "dim_date")
 REPORT_TABLES = ("monthly_revenue", "top_categories", "revenue_by_state", "kpis")
 
+#: What the gates and the clustering store beside the marts.
+CHECK_TABLES = ("dq_results", "fact_orders_file_ranges")
+
 
 def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -103,7 +107,7 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(RAW, name)}")
         for view in STAGING_VIEWS:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(STAGING, view)}")
-        for name in CORE_MARTS + REPORT_TABLES:
+        for name in CORE_MARTS + REPORT_TABLES + CHECK_TABLES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(MARTS, name)}")
 
     # -- tables --------------------------------------------------------------
@@ -127,7 +131,7 @@ class Warehouse:
         """Point the catalog table at a complete directory of Parquet files.
 
         An existing table with the same schema is repointed in one catalog
-        update; a schema change drops and recreates the entry. ``buckets``
+        update; a change of schema or bucketing drops and recreates the entry. ``buckets``
         (key, count) declares files written bucketed by ``write_bucketed``.
         """
         ddl = schema if isinstance(schema, str) else schema.toDDL()
@@ -146,13 +150,19 @@ class Warehouse:
         if self.exists(layer, name):
             current = self.spark.table(fqn).schema
             wanted = StructType.fromDDL(ddl)
-            if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in wanted]:
+            same = [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in wanted]
+            if same and not self._bucketed(fqn):
                 self.spark.sql(f"ALTER TABLE {fqn} SET LOCATION {_text(location)}")
                 self.spark.catalog.refreshTable(fqn)
                 return
             self.spark.sql(f"DROP TABLE {fqn}")
         self.spark.sql(f"CREATE TABLE {fqn} ({ddl}) USING parquet LOCATION {_text(location)}")
 
+    def _bucketed(self, fqn: str) -> bool:
+        """Whether the catalog expects a table's files to be bucketed."""
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {fqn}").where("col_name = 'Num Buckets'").collect()
+        return bool(rows) and int(rows[0]["data_type"]) > 0
+
     def replace_table(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as the new complete version of a table and return it."""
         location = self.new_version(layer, name)
@@ -164,14 +174,15 @@ class Warehouse:
         """Write ``df`` as a new version hash-bucketed on ``key``; returns its folder.
 
         Rows are shuffled once into ``count`` partitions by the key and each
-        writes one sorted file per bucket. Spark writes bucket files only
+        writes one sorted file per bucket; rows with a NULL key are spread over
+        all partitions, each of which writes a part of their bucket. Spark writes bucket files only
         through a catalog table, so a scratch entry is created and dropped
         (the table is external: its files stay).
         """
         location = self.new_version(layer, name)
         scratch = self.qualified(layer, f"{name}_w{uuid.uuid4().hex[:8]}")
         (
-            df.repartition(count, key)
+            df.repartition(count, spread_null_key(key, *(c for c in df.columns if c != key)))
             .write.bucketBy(count, key)
             .sortBy(key)
             .option("path", location)
@@ -186,9 +197,12 @@ class Warehouse:
         self.publish(layer, name, location, schema)
         return self.table(layer, name)
 
-    def vacuum(self) -> list[str]:
+    def vacuum(self, keep: timedelta = timedelta(0)) -> list[str]:
         """Delete the version folders this warehouse wrote that no table uses now.
 
+        Folders made less than ``keep`` ago stay, so that DataFrames opened on
+        them can still be read.
+
         Only folders written through this object in this run are considered:
         superseded versions and leftovers of writes that never got published.
         Call it when no job of this warehouse is running and no DataFrame read
@@ -196,7 +210,9 @@ class Warehouse:
         """
         with self._lock:
             live = list(self._current.values())
-            stale = [p for p in self._made if not any(loc == p or loc.startswith(p + "/") for loc in live)]
+            before = (datetime.now(timezone.utc) - keep).strftime("%Y%m%dT%H%M%S")
+            due = [p for p in self._made if p.rsplit("/v", 1)[1].split("-")[0] <= before]
+            stale = [p for p in due if not any(loc == p or loc.startswith(p + "/") for loc in live)]
             self._made = [p for p in self._made if p not in stale]
         for location in stale:
             delete(self.spark, location)

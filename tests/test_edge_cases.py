@@ -116,15 +116,17 @@ def test_null_keys_spread_and_never_match(spark):
 def test_payment_reconciliation_statuses(spark):
     from retail_marts.operators import reports
 
-    # made-up orders: exact, over, under, unpaid, payment without amount, payment without items
-    fact = spark.createDataFrame(
-        [("a", 10.0, 1.0), ("a", 5.0, 0.0), ("b", 10.0, None), ("c", 10.0, 0.0), ("d", 3.0, 0.0), ("e", 1.0, 1.0)],
+    # made-up orders: exact (its order row repeated), over, under, unpaid, payment without amount,
+    # payment without items, item without a price, items of no order
+    orders = spark.createDataFrame([(x,) for x in "aabcdefg"], "order_id string")
+    items = spark.createDataFrame(
+        [("a", 10.0, 1.0), ("a", 5.0, 0.0), ("b", 10.0, 0.0), ("c", 10.0, 0.0), ("d", 3.0, 0.0), ("e", 1.0, 1.0), ("g", None, 1.0), ("h", 1.0, 1.0)],
         "order_id string, price double, freight_value double",
     )
     payments = spark.createDataFrame(
-        [("a", 16.0), ("b", 12.5), ("c", 9.99), ("e", None), ("f", 4.0)], "order_id string, payment_value double"
+        [("a", 16.0), ("b", 12.5), ("c", 9.99), ("e", None), ("f", 4.0), ("g", 4.0)], "order_id string, payment_value double"
     )
-    got = {r.order_id: (r.status, r.difference) for r in reports.payment_reconciliation(fact, payments).collect()}
+    got = {r.order_id: (r.status, r.difference) for r in reports.payment_reconciliation(orders, items, payments).collect()}
     assert got == {
         "a": ("matched", 0.0),
         "b": ("overpaid", 2.5),
@@ -132,4 +134,41 @@ def test_payment_reconciliation_statuses(spark):
         "d": ("unpaid", None),
         "e": ("unknown", None),
         "f": ("no_items", None),
+        "g": ("unknown", None),
     }
+
+
+def test_reports_count_repeated_rows_once(spark):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from retail_marts.operators import reports
+
+    # made-up rows: one order stored twice, one customer spelled two ways, one without a person
+    day = lambda n: datetime(2017, 6, n)
+    orders = spark.createDataFrame(
+        [("o1", "c1", day(1), day(9), day(5))] * 2 + [("o2", "c2", day(2), day(3), day(5)), ("o3", "c2", day(3), None, day(5))],
+        "order_id string, customer_id string, purchase_ts timestamp, delivered_ts timestamp, estimated_delivery_ts timestamp",
+    )
+    customers = spark.createDataFrame(
+        [("c1", "p1", "town", "SP"), ("c1", "p1", "TOWN", "SP"), ("c2", None, "x", "RJ")],
+        "customer_id string, customer_unique_id string, customer_city string, customer_state string",
+    )
+    late = {r.customer_state: (r.delivered_orders, r.late_orders) for r in reports.late_delivery_rate_by_state(orders, customers).collect()}
+    assert late == {"SP": (1, 1), "RJ": (1, 0)}
+    assert [(r.new_customers, r.repeat_customers) for r in reports.repeat_customer_share(orders, customers).collect()] == [(1, 0)]
+    payments = spark.createDataFrame([("o1", "card", 5.0), ("o9", "card", 1.0)], "order_id string, payment_type string, payment_value double")
+    paid = {r.customer_state: (r.payment_rows, r.total_value) for r in reports.payment_type_by_state(payments, orders, customers).collect()}
+    assert paid == {"SP": (1, 5.0), None: (1, 1.0)}
+    raw = orders.select("order_id", F.col("delivered_ts").alias("order_delivered_carrier_date"))
+    items = spark.createDataFrame([("o1", "s", day(5)), ("o2", "s", day(5))], "order_id string, seller_id string, shipping_limit_date timestamp")
+    assert [tuple(r)[:3] for r in reports.seller_handover(raw, items).collect()] == [("s", 2, 1)]
+
+
+def test_large_amounts_are_summed(spark):
+    from retail_marts.functions.money import money_sum, to_amount
+
+    # made-up amounts
+    amounts = spark.createDataFrame([(1e12,), (2e12,), (0.01,)], "price double")
+    assert amounts.agg(to_amount(money_sum("price"))).first()[0] == pytest.approx(3e12 + 0.01)

@@ -101,10 +101,8 @@ def test_numbered_lines_never_shuffle(spark, scratch):
     _write(os.path.join(scratch, "stage"), "orders/orders_000_000.csv", ORDERS)
     with stage_lines(spark, os.path.join(scratch, "stage")) as lines:
         plan = _plan(lines)
-    # the kept split table is computed with small aggregates; the lines side is above it
-    lines_side = plan.split("InMemoryRelation")[0]
-    assert "BroadcastHashJoin" in lines_side and "InMemoryTableScan" in lines_side
-    assert "Exchange hashpartitioning" not in lines_side and "SortMergeJoin" not in lines_side
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
 
 
 def test_stored_fact_files_are_sorted_by_date(spark, scratch, sf001):

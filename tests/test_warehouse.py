@@ -113,8 +113,13 @@ def test_vacuum_removes_only_own_unused_versions(spark, wh, raw_dir):
     W.build_dim_date(wh)
     W.Refresh(wh).run(stop_after="write marts")
     leftover = [p for p in wh._made if "/fact_orders/" in p][-1]
+    opened = wh.mart("dim_date")
+    W.build_dim_date(wh)
     with pytest.raises(QualityGateError):
         W.refresh(wh)
+    assert len([p for p in wh._made if "/fact_orders/" in p]) == 2  # a failed gate doesn't build the marts again
+    assert opened.count() > 0  # a version that was replaced can still be read
+    wh.vacuum()
     assert not os.path.exists(leftover)
     for name in ("fact_orders", "dim_customer", "dim_product", "dim_date"):
         assert wh.mart(name).count() > 0
