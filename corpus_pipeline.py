@@ -18,7 +18,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the counting rules and read like those labelled good."""
     trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 AND toxic = 0")
-    return quality_rules.judge(docs, quality_rules.log_ratios(docs, trusted)).where("kept").select(docs.columns)
+    judged = quality_rules.judge(docs, quality_rules.log_ratios(docs, trusted)).select(*docs.columns, "kept")
+    # written first: a filter on the verdict would be planned into its expressions and repeat them for each word
+    return stored(judged, "judged").where("kept").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
