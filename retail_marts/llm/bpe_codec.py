@@ -119,7 +119,7 @@ class BpeCodec:
     def encode_words(self, found: list[str]) -> list[list[int]]:
         """The ids of words written in the vocabulary's byte letters."""
         guesses = [self.guess(w) for w in found]
-        sizes = np.array([len(g) if g else 0 for g in guesses])
+        sizes = np.array([len(g) if g else 0 for g in guesses], np.int64)
         flat = np.fromiter((i for g in guesses if g for i in g), np.int64, sizes.sum())
         owner = np.repeat(np.arange(len(found)), sizes)
         inside = owner[1:] == owner[:-1]
