@@ -29,7 +29,7 @@ SAME_BYTES = bytes(range(256))
 
 
 class BpeCodec:
-    """A tokenizer file of the kind whose words end in a suffix token mark, without a decoder."""
+    """A tokenizer file of the kind that lower-cases text and marks the end of words by a suffix, without a decoder."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -41,7 +41,9 @@ class BpeCodec:
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
-        self.longest = max(map(len, self.vocab))
+        self.longest: dict[str, int] = {}  # the longest token that starts with these two characters
+        for token in self.vocab:
+            self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 0))
         size = self.size = max(self.tokens) + 1
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         self.born = np.full(size, -1, np.int64)  # the merge that makes a token; -1 for single symbols
@@ -56,7 +58,8 @@ class BpeCodec:
             self.born[made], self.left[made], self.right[made] = rank, a, b
         keys = np.array([a * size + b for a, b in self.merges], np.int64)
         order = np.argsort(keys)
-        self.keys, self.ranks = keys[order], np.array([r for r, _ in self.merges.values()], np.int64)[order]
+        self.keys = keys[order]
+        self.ranks, self.results = np.array([*self.merges.values()], np.int64)[order].T
         made = np.flatnonzero(self.born >= 0)
         kept = np.isin(made, [*twice], invert=True) & self.apart(self.left[made], self.right[made], self.born[made])
         self.whole = self.born < 0  # tokens that merging their own text gives back
@@ -64,6 +67,11 @@ class BpeCodec:
         for token in made[np.argsort(self.born[made])]:
             self.whole[token] &= self.whole[self.left[token]] & self.whole[self.right[token]]
 
+    def merges_of(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """When each pair of tokens is merged (after NEVER if it isn't), and into what."""
+        at = np.minimum(np.searchsorted(self.keys, a * self.size + b), len(self.keys) - 1)
+        return np.where(self.keys[at] == a * self.size + b, self.ranks[at], NEVER + 1), self.results[at]
+
     def apart(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """Whether no merge before ``until`` joins the end of token a with the start of token b.
 
@@ -80,8 +88,7 @@ class BpeCodec:
         good, open_ = np.ones(len(a), bool), np.arange(len(a))
         while len(open_):
             x, y = a[open_], b[open_]
-            at = np.minimum(np.searchsorted(self.keys, x * self.size + y), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == x * self.size + y, self.ranks[at], NEVER + 1)
+            rank, _ = self.merges_of(x, y)
             good[open_] = ok = ~((rank < a_used[open_]) & (rank <= b_used[open_]))
             more = ok & ((self.born[x] >= 0) | (self.born[y] >= 0))
             open_, x, y = open_[more], x[more], y[more]
@@ -97,7 +104,7 @@ class BpeCodec:
         while at < end:
             if (token := self.vocab.get(word[at:] + self.suffix)) is not None:
                 return [*found, token]
-            for stop in range(min(end - 1, at + self.longest), at, -1):
+            for stop in range(min(end - 1, at + self.longest.get(word[at : at + 2], 1)), at, -1):
                 if (token := self.vocab.get(word[at:stop])) is not None:
                     found.append(token)
                     at = stop
@@ -106,15 +113,40 @@ class BpeCodec:
                 return None
         return found
 
-    def merge(self, word: str) -> list[int]:
-        """Exact merging: always the earliest merge, the leftmost of equal ones."""
-        ids = [self.vocab[c] for c in word[:-1]] + [self.vocab[word[-1] + self.suffix]]
-        while len(ids) > 1:
-            rank, at = min((self.merges.get(pair, (NEVER, 0))[0], k) for k, pair in enumerate(zip(ids, ids[1:])))
-            if rank == NEVER:
-                break
-            ids[at : at + 2] = [self.merges[ids[at], ids[at + 1]][1]]
-        return ids
+    def merge(self, found: list[str]) -> list[list[int]]:
+        """Exact merging: in every word the earliest merge, the leftmost of equal ones, until none is left.
+
+        All words take a step at once; those without a merge are done.
+        """
+        done: list[list[int]] = [[]] * len(found)
+        ids = np.array([i for w in found for i in (*map(self.vocab.__getitem__, w[:-1]), self.vocab[w[-1] + self.suffix])], np.int64)
+        owner = np.repeat(np.arange(len(found)), [len(w) for w in found])
+
+        def ranks(at: np.ndarray) -> np.ndarray:
+            after = np.minimum(at + 1, len(ids) - 1)
+            return np.where((owner[at] == owner[after]) & (after > at), self.merges_of(ids[at], ids[after])[0], NEVER + 1)
+
+        rank = ranks(np.arange(len(ids)))
+        while len(ids):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            sizes = np.diff(starts, append=len(ids))
+            least = np.minimum.reduceat(rank, starts)
+            if (over := least > NEVER).any():
+                for k, start, size in zip(owner[starts[over]].tolist(), starts[over].tolist(), sizes[over].tolist(), strict=True):
+                    done[k] = ids[start : start + size].tolist()
+                kept = np.repeat(~over, sizes)
+                ids, owner, rank = ids[kept], owner[kept], rank[kept]
+                continue
+            at = np.flatnonzero(rank == np.repeat(least, sizes))
+            at = at[np.diff(owner[at], prepend=-1) > 0]
+            ids[at] = self.merges_of(ids[at], ids[at + 1])[1]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            ids, owner, rank = ids[kept], owner[kept], rank[kept]
+            at -= np.arange(len(at))
+            near = np.concatenate([at, at[at > 0] - 1])
+            rank[near] = ranks(near)
+        return done
 
     def encode_words(self, found: list[str]) -> list[list[int]]:
         """The ids of words written in the vocabulary's byte letters."""
@@ -127,11 +159,20 @@ class BpeCodec:
         failed = sizes == 0
         failed[owner[1:][inside][~self.apart(pairs // self.size, pairs % self.size)[which]]] = True
         failed[owner[~self.whole[flat]]] = True
-        return [self.merge(w) if bad else g for w, g, bad in zip(found, guesses, failed, strict=True)]
+        failed = np.flatnonzero(failed).tolist()
+        for k, ids in zip(failed, self.merge([found[k] for k in failed]), strict=True):
+            guesses[k] = ids
+        return guesses
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text in the vocabulary's byte letters; plain letters are one word in lower case."""
+        if text.isascii() and text.isalpha():
+            return [text.lower()]
+        return [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, without added special tokens; special strings inside a text are recognised."""
-        parts = [[(p, None if p in self.special else [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(p))]) for p in self.special_split.split(t) if p] for t in texts]
+        parts = [[(p, None if p in self.special else self.split(p)) for p in self.special_split.split(t) if p] for t in texts]
         distinct = list(dict.fromkeys(w for text in parts for _, found in text if found for w in found))
         known = dict(zip(distinct, self.encode_words(distinct), strict=True))
         return [[i for p, found in text for i in ([self.special[p]] if found is None else (i for w in found for i in known[w]))] for text in parts]
