@@ -26,6 +26,14 @@ REMEMBERED = 300_000
 #: Later than any merge.
 NEVER = np.int64(1 << 40)
 SAME_BYTES = bytes(range(256))
+#: Texts of these characters are split here; normalizing changes nothing in them but their case.
+LATIN = regex.compile("[!-~¡-¬®-ÿ]*")
+
+
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: printable ones as themselves, the others as letters from U+0100 on."""
+    others = iter(range(256, 512))
+    return {b: chr(b if LATIN.fullmatch(chr(b)) else next(others)) for b in range(256)}
 
 
 class BpeCodec:
@@ -40,10 +48,14 @@ class BpeCodec:
         self.vocab: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.pieces = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.letters = byte_letters()
         self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
-        self.longest: dict[str, int] = {}  # the longest token that starts with these two characters
-        for token in self.vocab:
-            self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 0))
+        self.last = {t.removesuffix(self.suffix): i for t, i in self.vocab.items() if t.endswith(self.suffix)}
+        self.inner = {t: i for t, i in self.vocab.items() if not t.endswith(self.suffix)}
+        self.longest: dict[str, int] = {}  # the longest inner token that starts with these three characters
+        for token in self.inner:
+            self.longest[token[:3]] = max(len(token), self.longest.get(token[:3], 0))
         size = self.size = max(self.tokens) + 1
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         self.born = np.full(size, -1, np.int64)  # the merge that makes a token; -1 for single symbols
@@ -101,11 +113,13 @@ class BpeCodec:
     def guess(self, word: str) -> list[int] | None:
         """The longest tokens from the left; None if they don't end with the word."""
         found, at, end = [], 0, len(word)
+        last, inner, longest = self.last, self.inner, self.longest
         while at < end:
-            if (token := self.vocab.get(word[at:] + self.suffix)) is not None:
-                return [*found, token]
-            for stop in range(min(end - 1, at + self.longest.get(word[at : at + 2], 1)), at, -1):
-                if (token := self.vocab.get(word[at:stop])) is not None:
+            if (token := last.get(word[at:])) is not None:
+                found.append(token)
+                return found
+            for stop in range(min(end - 1, at + longest.get(word[at : at + 3], 2)), at, -1):
+                if (token := inner.get(word[at:stop])) is not None:
                     found.append(token)
                     at = stop
                     break
@@ -165,21 +179,31 @@ class BpeCodec:
         return guesses
 
     def split(self, text: str) -> list[str]:
-        """The words of a text in the vocabulary's byte letters; plain letters are one word in lower case."""
+        """The words of a text in the vocabulary's byte letters."""
         if text.isascii() and text.isalpha():
             return [text.lower()]
+        if LATIN.fullmatch(text):
+            found = self.pieces.findall(text.lower())
+            return found if text.isascii() else [w.encode().decode("latin-1").translate(self.letters) for w in found]
         return [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
+    def parts(self, text: str) -> list[str | int]:
+        """The words of a text, and the ids of the special strings inside it."""
+        if not self.special_split.search(text):
+            return self.split(text)
+        return [x for p in self.special_split.split(text) if p for x in ([self.special[p]] if p in self.special else self.split(p))]
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, without added special tokens; special strings inside a text are recognised."""
-        parts = [[(p, None if p in self.special else self.split(p)) for p in self.special_split.split(t) if p] for t in texts]
-        distinct = list(dict.fromkeys(w for text in parts for _, found in text if found for w in found))
-        known = dict(zip(distinct, self.encode_words(distinct), strict=True))
-        return [[i for p, found in text for i in ([self.special[p]] if found is None else (i for w in found for i in known[w]))] for text in parts]
+        parts = [self.parts(t) for t in texts]
+        known: dict[str | int, list[int]] = {i: [i] for i in self.special.values()}
+        distinct = list(dict.fromkeys(w for found in parts for w in found if w not in known))
+        known.update(zip(distinct, self.encode_words(distinct), strict=True))
+        return [known[found[0]] if len(found) == 1 else [i for w in found for i in known[w]] for found in parts]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, special tokens included."""
-        return " ".join(self.tokens[i] for i in ids)
+        return " ".join(map(self.tokens.__getitem__, ids))
 
 
 def round_trips(docs: DataFrame, tokenizer_file: str) -> DataFrame:
