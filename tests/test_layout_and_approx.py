@@ -106,6 +106,15 @@ def test_estimates_within_two_percent(spark, data_root, folder):
     assert approx.approx_order_count(fact.limit(0)).first().order_count_estimate == 0
 
 
+def test_estimated_spending_customers_against_exact_values(spark, sf001):
+    june = analytics.models(spark, sf001).fact.where("order_date BETWEEN DATE'2017-06-01' AND DATE'2017-06-30'")
+    prices = june.select("customer_id", "price").collect()
+    customers = {r.customer_id for r in prices if r.customer_id is not None}
+    got = analytics.approx_spend_customers(spark, sf001).first()
+    assert customers and abs(got.customers_estimate - len(customers)) <= 0.02 * len(customers)
+    assert got.total_spend == pytest.approx(sum(r.price for r in prices if r.price is not None), abs=0.005)
+
+
 def test_clustering_info_by_a_given_unit(spark):
     # made-up layout: units a and b overlap on day 2, c stands alone, d has only NULL keys
     rows = [("a", 1), ("a", 2), ("b", 2), ("b", 3), ("c", 9), ("c", 9), ("d", None)]

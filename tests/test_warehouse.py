@@ -64,6 +64,19 @@ def test_gates_raise_once_listing_all_failures(spark, raw_dir):
     assert "orphaned_customers" in str(err.value) and "orphaned_products" in str(err.value)
 
 
+def test_each_failing_gate_raises_by_itself_after_its_row_is_stored(spark, wh, raw_dir):
+    m = analytics.models(spark, raw_dir)
+    failing = {
+        ("row_count", 0): quality.row_count_gate(m.fact.limit(0)),
+        ("orphaned_customers", 2): quality.orphaned_customers_gate(m.fact, m.dim_customer),
+        ("orphaned_products", 1): quality.orphaned_products_gate(m.fact, m.dim_product),
+    }
+    for expected, gate in failing.items():
+        with pytest.raises(QualityGateError):
+            W._store_then_enforce(wh, gate)
+        assert [(r.check_name, r.observed) for r in wh.mart(W.GATE_RESULTS).collect()] == [expected]
+
+
 def test_empty_fact_skips_orphan_gates(spark, raw_dir):
     m = analytics.models(spark, raw_dir)
     with pytest.raises(QualityGateError) as err:
