@@ -1,10 +1,12 @@
 """Main text of web pages: what a site repeats on many pages is template, the rest is the article.
 
-Each page is cut into blocks. Where the markup names the article, its blocks
-are the text. On other pages every element's subtree is hashed; Spark counts on
-how many pages of a host each hash occurs, and blocks inside subtrees that many
-pages share are deleted. Elements that the markup itself declares to be menus,
-headers, footers, sidebars, notices, adverts, forms or comments go in any case.
+Each page is cut into blocks, and every element's subtree is hashed. Spark
+counts how many different pages of a host have each hash, and blocks inside
+subtrees that several share are deleted. Elements that the markup itself declares
+to be menus, headers, footers, sidebars, notices, adverts, forms or comments go in
+any case. Where the markup names the article,
+most of its text stays: if more than half recurs, the pages are versions of one
+text, not a template.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 import xxhash
@@ -20,19 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.batches import slices
+from retail_marts.llm.components import stored
 
-#: A subtree is template if it is on at least so many pages of its host, and on this part of them.
-TEMPLATE_PAGES, TEMPLATE_PART = 5, 0.1
-#: Nor does template make up more than this part of a page's text, so copied pages keep theirs.
+#: A subtree is template if at least so many pages of its host have it; inside an article, where texts may quote each other, so many.
+TEMPLATE_PAGES, ARTICLE_TEMPLATE_PAGES = 5, 20
+#: It is also on this part of them.
+TEMPLATE_PART = 0.1
+#: A subtree with more than this part of a page's text isn't template, nor is more than this part of an article.
 LARGEST_TEMPLATE = 0.5
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold main text.
-DROPPED = frozenset("aside button dialog embed footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
-#: Words in class, id or role that name such elements.
+#: Elements whose text isn't part of the page.
+TEXTLESS = frozenset("button embed iframe noscript object script select style svg template textarea title".split())
+#: Elements beside the main text.
+DROPPED = frozenset("aside dialog footer form header menu nav".split())
+#: Words in class, id or role that say the same of an element.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies footer header masthead menu modal nav navbar navigation "
     "newsletter notice popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar".split()
@@ -48,35 +55,38 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-WORD = re.compile(r"[a-z]+")
 
 
-def blocks(page: str) -> list[tuple[str, list[int]]]:
-    """The page's blocks of text in order, each with the hashes of the subtrees around it.
+def named_dropped(attributes: str) -> bool:
+    return any(not DROPPED_NAMES.isdisjoint("".join(x or "" for x in m.groups()).lower().replace("-", " ").split()) for m in NAMES.finditer(attributes))
 
-    If the page declares an article, only its blocks are returned, without hashes.
+
+def blocks(page: str) -> tuple[list[str], list[tuple[int, int, str]], range]:
+    """The page's blocks of text in order, the blocks and tag of each element, and which blocks are its article.
+
+    An article or main element is the page's article if it holds most of the
+    text outside menus, notices and the like.
     """
-    found: list[tuple[str, bool]] = []  # text, in an article
+    found: list[str] = []
     text: list[str] = []
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, blocks before, dropped, in an article
-
-    regions: list[tuple[int, int, str]] = []  # blocks of each closed element
+    stack: list[tuple[str, int, bool, bool]] = []  # tag, blocks before, dropped, its text is skipped
+    regions: list[tuple[int, int, str, bool]] = []  # blocks of each closed element, inner ones first; tag, dropped
 
     def flush() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            found.append((line, bool(stack) and stack[-1][3]))
+            found.append(line)
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            tag, start, _, _ = stack.pop()
+            tag, start, dropped, _ = stack.pop()
             if tag not in INLINE and start < len(found):
-                regions.append((start, len(found), tag))
+                regions.append((start, len(found), tag, dropped))
 
-    at, declared = 0, False
+    at = 0
     for markup in MARKUP.finditer(page):
-        if not (stack and stack[-1][2]):
+        if not (stack and stack[-1][3]):
             text.append(page[at : markup.start()])
         at = markup.end()
         tag = (markup["tag"] or "").lower()
@@ -97,24 +107,56 @@ def blocks(page: str) -> list[tuple[str, list[int]]]:
                 depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE), None)
                 if depth is not None and stack[depth][0] == tag:
                     close(depth)
-            names = {w for m in NAMES.finditer(markup["rest"]) for w in WORD.findall("".join(x or "" for x in m.groups()).lower())}
-            dropped = tag in DROPPED or (tag not in NEVER_DROPPED and not names.isdisjoint(DROPPED_NAMES))
-            declared = declared or tag in ARTICLE
-            stack.append((tag, len(found), dropped or bool(stack and stack[-1][2]), tag in ARTICLE or bool(stack and stack[-1][3])))
-    if not (stack and stack[-1][2]):
+            dropped = tag in DROPPED or (tag not in NEVER_DROPPED and named_dropped(markup["rest"]))
+            skipped = tag in TEXTLESS or (dropped and tag in INLINE) or bool(stack and stack[-1][3])
+            stack.append((tag, len(found), dropped, skipped))
+    if not (stack and stack[-1][3]):
         text.append(page[at:])
     flush()
     close(0)
-    if declared:
-        return [(line, []) for line, inside in found if inside]
-    around: list[list[int]] = [[] for _ in found]
-    ends = list(accumulate((len(line) for line, _ in found), initial=0))
-    for start, end, tag in regions:
+
+    def kept() -> list[bool]:
+        """Which blocks are outside dropped elements."""
+        flags = [True] * len(found)
+        for start, end, _, dropped in regions:
+            if dropped:
+                flags[start:end] = [False] * (end - start)
+        return flags
+
+    ends = list(accumulate(map(len, found), initial=0))
+    article = max((k for k, r in enumerate(regions) if r[2] in ARTICLE), key=lambda k: ends[regions[k][1]] - ends[regions[k][0]], default=-1)
+    flags, inside = kept(), range(0)
+    if article >= 0:
+        inside = range(*regions[article][:2])
+        if 2 * sum(len(found[k]) for k in inside if flags[k]) <= sum(map(len, compress(found, flags))):
+            inside = range(0)
+    before = list(accumulate(flags, initial=0))
+    elements = [(before[start], before[end], tag) for start, end, tag, _ in regions if before[start] < before[end]]
+    return list(compress(found, flags)), elements, range(before[inside.start], before[inside.stop])
+
+
+def subtrees(lines: list[str], elements: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int]]:
+    """The hash of each element that may be template, and its blocks."""
+    ends = list(accumulate(map(len, lines), initial=0))
+    for start, end, tag in elements:
         if ends[end] - ends[start] <= LARGEST_TEMPLATE * ends[-1]:
-            digest = xxhash.xxh64_intdigest(tag + "\n" + "\n".join(line for line, _ in found[start:end])) - (1 << 63)
-            for hashes in around[start:end]:
-                hashes.append(digest)
-    return [(line, hashes) for (line, _), hashes in zip(found, around, strict=True)]
+            yield xxhash.xxh64_intdigest("\n".join([tag, *lines[start:end]])) - (1 << 63), start, end
+
+
+def main_text(page: str, shared: dict[int, int]) -> str:
+    """The page's text without template; ``shared`` says how many pages have each subtree that several have."""
+    lines, elements, article = blocks(page)
+    if shared:
+        deleted: set[int] = set()
+        for digest, start, end in subtrees(lines, elements):
+            inside = article.start <= start and end <= article.stop
+            if shared.get(digest, 0) >= (ARTICLE_TEMPLATE_PAGES if inside else TEMPLATE_PAGES):
+                deleted.update(range(start, end))
+        own = deleted.intersection(article)
+        if sum(len(lines[k]) for k in own) > LARGEST_TEMPLATE * sum(len(lines[k]) for k in article):
+            deleted -= own
+        lines = [line for k, line in enumerate(lines) if k not in deleted]
+    return "\n\n".join(lines)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -124,32 +166,29 @@ def extract(pages: DataFrame) -> DataFrame:
     templates with all such pages. Every row gives one row.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            contents, found = [], []
+            for page in batch.column("html").to_pylist():
+                lines, elements, _ = blocks(page or "")
+                contents.append(xxhash.xxh64_intdigest("\n".join(lines)) - (1 << 63))
+                found.append(list({digest for digest, _, _ in subtrees(lines, elements)}))
+            yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"), "content": pa.array(contents, pa.int64()), "subtrees": pa.array(found, pa.list_(pa.int64()))})
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            found = [blocks(page or "") for page in batch.column("html").to_pylist()]
-            yield pa.record_batch(
-                {
-                    "page_id": batch.column("page_id").cast(pa.int64()),
-                    "url": batch.column("url"),
-                    "host": batch.column("host"),
-                    "lines": pa.array([[line for line, _ in page] for page in found], pa.list_(pa.string())),
-                    "around": pa.array([[hashes for _, hashes in page] for page in found], pa.list_(pa.list_(pa.int64()))),
-                }
-            )
+            texts = [main_text(page or "", dict(shared or ())) for page, shared in zip(batch.column("html").to_pylist(), batch.column("shared").to_pylist(), strict=True)]
+            yield pa.record_batch({"page_id": batch.column("page_id").cast(pa.int64()), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
-    schema = "page_id long, url string, host string, lines array<string>, around array<array<long>>"
-    declares = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)\b"), F.lit(True))
-    named = rows.where(declares).mapInArrow(run, schema).select("page_id", "url", "lines")
-    # on the other pages, subtrees that recur on their host are deleted
-    others = rows.where(~declares).mapInArrow(run, schema).withColumn("page", F.xxhash64("page_id", "url", "lines"))
-    inside = others.select("host", "page", F.explode(F.array_distinct(F.flatten("around"))).alias("subtree"))
-    sizes = others.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = inside.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    recurring = recurring.join(sizes, "host").where(F.col("n") >= TEMPLATE_PART * F.col("pages"))
-    deleted = inside.join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("deleted"))
-    kept = F.filter("lines", lambda _, k: ~F.coalesce(F.arrays_overlap(F.get("around", k), F.col("deleted")), F.lit(False)))
-    cleaned = others.join(deleted, "page", "left").select("page_id", "url", kept.alias("lines"))
-    text = F.array_join("lines", "\n\n")
-    return named.union(cleaned).select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("page"))
+    found = stored(rows.select("host", "page", "html").mapInArrow(find, "host string, page long, content long, subtrees array<long>"), "subtrees")
+    each = found.select("host", "page", "content", F.explode("subtrees").alias("subtree"))
+    recurring = each.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
+    recurring = recurring.join(sizes, "host").where(F.col("n") >= TEMPLATE_PART * F.col("pages")).drop("pages")
+    of_page = F.map_from_entries(F.collect_set(F.struct("subtree", "n"))).alias("shared")
+    shared = each.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(of_page)
+    # hashed, so that the pages are neither sorted nor spilled
+    cleaned = rows.join(shared.hint("shuffle_hash"), ["host", "page"], "left").select("page_id", "url", "html", "shared").mapInArrow(clean, "page_id long, url string, text string")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))

@@ -89,6 +89,23 @@ def test_page_text(spark):
     assert found[12][0] == "story 2 is 2 and it goes on for a while"
 
 
+def page_texts(spark, pages):
+    rows = [(k, f"http://c.example/{k}", page) for k, page in enumerate(pages)]
+    return [r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_template_inside_articles_goes(spark):
+    article = "<article><h1>Story {0}</h1><p>it is about {0} and goes on for a while</p><p>Tell your friends</p></article>"
+    assert page_texts(spark, [article.format(k) for k in range(25)])[3] == "Story 3\n\nit is about 3 and goes on for a while"
+    mentioned = "<!-- <main> --><div>Hello from our site</div><div>story {0} is {0} and it goes on for a while</div>"
+    assert page_texts(spark, [mentioned.format(k) for k in range(8)])[3] == "story 3 is 3 and it goes on for a while"
+
+
+def test_versions_of_an_article_keep_their_text(spark):
+    version = "<article><p>{0}</p><p>the first part</p><p>the second part</p><p>the third part</p></article>"
+    assert page_texts(spark, [version.format(k) for k in range(25)])[7] == "7\n\nthe first part\n\nthe second part\n\nthe third part"
+
+
 def test_archives_give_pages_back(spark, scratch):
     long = "<p>" + "x" * 9000
     rows = [(3, "u", long), (1, "u", long), (2, None, "short"), (4, "u", "short"), (5, "u", None), (None, "u", long), (6, "ü", "é" * 70)]
