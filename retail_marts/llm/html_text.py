@@ -184,7 +184,8 @@ def extract(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("page"))
     found = stored(rows.select("host", "page", "html").mapInArrow(find, "host string, page long, content long, subtrees array<long>"), "subtrees")
     each = found.select("host", "page", "content", F.explode("subtrees").alias("subtree"))
-    recurring = each.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    # copies of a page count once
+    recurring = each.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
     sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
     recurring = recurring.join(sizes, "host").where(F.col("n") >= TEMPLATE_PART * F.col("pages")).drop("pages")
     of_page = F.map_from_entries(F.collect_set(F.struct("subtree", "n"))).alias("shared")

@@ -106,6 +106,11 @@ def test_versions_of_an_article_keep_their_text(spark):
     assert page_texts(spark, [version.format(k) for k in range(25)])[7] == "7\n\nthe first part\n\nthe second part\n\nthe third part"
 
 
+def test_copied_pages_keep_their_text(spark):
+    copied = "<div><p>the first part</p><p>the second part</p><p>the third part</p></div>"
+    assert set(page_texts(spark, [copied] * 12)) == {"the first part\n\nthe second part\n\nthe third part"}
+
+
 def test_archives_give_pages_back(spark, scratch):
     long = "<p>" + "x" * 9000
     rows = [(3, "u", long), (1, "u", long), (2, None, "short"), (4, "u", "short"), (5, "u", None), (None, "u", long), (6, "ü", "é" * 70)]
