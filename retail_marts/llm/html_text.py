@@ -4,7 +4,7 @@ Each page is cut into blocks, and every element's subtree is hashed. Spark
 counts how many different pages of a host have each hash, and blocks inside
 subtrees that several share are deleted. Elements that the markup itself declares
 to be menus, headers, footers, sidebars, notices, adverts, forms or comments go in
-any case. Where the markup names the article,
+any case, unless they are around the article. Where the markup names the article,
 most of its text stays: if more than half recurs, the pages are versions of one
 text, not a template.
 """
@@ -39,10 +39,12 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 TEXTLESS = frozenset("button embed iframe noscript object script select style svg template textarea title".split())
 #: Elements beside the main text.
 DROPPED = frozenset("aside dialog footer form header menu nav".split())
-#: Words in class, id or role that say the same of an element.
+#: Whole names in class, id or role that say the same of an element.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies footer header masthead menu modal nav navbar navigation "
-    "newsletter notice popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar".split()
+    "newsletter notice popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar "
+    "ad-banner ad-container ad-slot comment-list comments-area comments-section cookie-banner cookie-notice main-menu main-nav nav-menu newsletter-signup "
+    "related-articles related-posts share-buttons sidebar-left sidebar-right site-footer site-header site-nav social-links social-share".split()
 )
 ARTICLE = frozenset(["article", "main"])
 #: Elements whose names say nothing against them.
@@ -58,14 +60,15 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 
 
 def named_dropped(attributes: str) -> bool:
-    return any(not DROPPED_NAMES.isdisjoint("".join(x or "" for x in m.groups()).lower().replace("-", " ").split()) for m in NAMES.finditer(attributes))
+    return any(not DROPPED_NAMES.isdisjoint("".join(x or "" for x in m.groups()).lower().split()) for m in NAMES.finditer(attributes))
 
 
 def blocks(page: str) -> tuple[list[str], list[tuple[int, int, str]], range]:
     """The page's blocks of text in order, the blocks and tag of each element, and which blocks are its article.
 
     An article or main element is the page's article if it holds most of the
-    text outside menus, notices and the like.
+    text outside menus, notices and the like. What is around it is then kept,
+    whatever its name.
     """
     found: list[str] = []
     text: list[str] = []
@@ -115,21 +118,21 @@ def blocks(page: str) -> tuple[list[str], list[tuple[int, int, str]], range]:
     flush()
     close(0)
 
-    def kept() -> list[bool]:
-        """Which blocks are outside dropped elements."""
+    def kept(article: int) -> list[bool]:
+        """Which blocks are outside dropped elements, if those around the article are kept."""
         flags = [True] * len(found)
-        for start, end, _, dropped in regions:
-            if dropped:
+        for k, (start, end, _, dropped) in enumerate(regions):
+            if dropped and not (k > article >= 0 and start <= regions[article][0]):
                 flags[start:end] = [False] * (end - start)
         return flags
 
     ends = list(accumulate(map(len, found), initial=0))
     article = max((k for k, r in enumerate(regions) if r[2] in ARTICLE), key=lambda k: ends[regions[k][1]] - ends[regions[k][0]], default=-1)
-    flags, inside = kept(), range(0)
+    flags, inside = kept(article), range(0)
     if article >= 0:
         inside = range(*regions[article][:2])
         if 2 * sum(len(found[k]) for k in inside if flags[k]) <= sum(map(len, compress(found, flags))):
-            inside = range(0)
+            flags, inside = kept(-1), range(0)
     before = list(accumulate(flags, initial=0))
     elements = [(before[start], before[end], tag) for start, end, tag, _ in regions if before[start] < before[end]]
     return list(compress(found, flags)), elements, range(before[inside.start], before[inside.stop])

@@ -111,6 +111,18 @@ def test_copied_pages_keep_their_text(spark):
     assert set(page_texts(spark, [copied] * 12)) == {"the first part\n\nthe second part\n\nthe third part"}
 
 
+def test_main_text_beside_teasers_and_in_named_elements(spark):
+    text = "the main text of this page, which is longer than the rest"
+    pages = [
+        f"<div><p>{text}</p></div><aside><article>a teaser</article></aside>",
+        f"<div><p>{text}</p></div><article>a teaser</article>",
+        f"<div class='content has-sidebar'><p>{text}</p></div>",
+        f"<div class='container no-banner'><article>{text}</article></div>",
+        f"<div class='banner'><div class='menu'>a menu</div><article>{text}</article></div><div class='comments'>{text * 3}</div>",
+    ]
+    assert page_texts(spark, pages) == [text, f"{text}\n\na teaser", text, text, text]
+
+
 def test_archives_give_pages_back(spark, scratch):
     long = "<p>" + "x" * 9000
     rows = [(3, "u", long), (1, "u", long), (2, None, "short"), (4, "u", "short"), (5, "u", None), (None, "u", long), (6, "ü", "é" * 70)]
