@@ -26,8 +26,6 @@ from retail_marts.llm.components import stored
 
 #: A subtree is template if at least so many pages of its host have it; inside an article, where texts may quote each other, so many.
 TEMPLATE_PAGES, ARTICLE_TEMPLATE_PAGES = 5, 20
-#: It is also on this part of them.
-TEMPLATE_PART = 0.1
 #: A subtree with more than this part of a page's text isn't template, nor is more than this part of an article.
 LARGEST_TEMPLATE = 0.5
 
@@ -189,8 +187,6 @@ def extract(pages: DataFrame) -> DataFrame:
     each = found.select("host", "page", "content", F.explode("subtrees").alias("subtree"))
     # copies of a page count once
     recurring = each.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = recurring.join(sizes, "host").where(F.col("n") >= TEMPLATE_PART * F.col("pages")).drop("pages")
     of_page = F.map_from_entries(F.collect_set(F.struct("subtree", "n"))).alias("shared")
     shared = each.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(of_page)
     # hashed, so that the pages are neither sorted nor spilled

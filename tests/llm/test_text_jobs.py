@@ -123,6 +123,11 @@ def test_main_text_beside_teasers_and_in_named_elements(spark):
     assert page_texts(spark, pages) == [text, f"{text}\n\na teaser", text, text, text]
 
 
+def test_template_on_a_small_part_of_a_large_site_goes(spark):
+    pages = [f"<div>story {k} is {k} and it goes on for a while</div>" + "<div>Closed on Monday</div>" * (k < 9) for k in range(120)]
+    assert page_texts(spark, pages)[3] == "story 3 is 3 and it goes on for a while"
+
+
 def test_archives_give_pages_back(spark, scratch):
     long = "<p>" + "x" * 9000
     rows = [(3, "u", long), (1, "u", long), (2, None, "short"), (4, "u", "short"), (5, "u", None), (None, "u", long), (6, "ü", "é" * 70)]
