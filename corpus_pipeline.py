@@ -24,13 +24,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group that shares most five-word sequences.
+    """Keep one document of each group that shares most five-word sequences: the one with the smallest doc_id.
 
-    Of rows that repeat this doc_id, one stays. Documents without an id stay.
+    A document is known by its id and text together, so different texts under
+    one id are different documents, and copies without an id go like others.
     """
-    groups = ngram_jaccard.link(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id IS NULL"))
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = ngram_jaccard.link(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = groups.join(keyed.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(first).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
