@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retail_marts.llm import bpe_codec, html_text, language_id, license_scan, ngram_jaccard, packing, quality_rules, token_counts, warc
+from retail_marts.llm import bpe_codec, byte_codec, html_text, language_id, lexical_search, license_scan, ngram_jaccard, packing, quality_rules, token_counts, warc
 from retail_marts.sources.scratch import fresh_folder
 
 
@@ -63,3 +64,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word sequences."""
     return ngram_jaccard.link(documents(spark, folder), n=4, percent=85)
+
+
+def byte_bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids in the byte-level vocabulary, and of the bytes decoded from them."""
+    vocabulary = packing.ranks_path()
+    found = byte_codec.decode(byte_codec.encode(documents(spark, folder), vocabulary), vocabulary)
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return found.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
