@@ -20,14 +20,17 @@ from retail_marts.functions.paths import scanned_file_path
 def cluster_by(df: DataFrame, key: str | list[str], files: int) -> DataFrame:
     """Rows of ``df`` range-partitioned on ``key`` into at most ``files`` parts, sorted.
 
-    ``key`` is a column or a list of columns (ordered lexicographically).
-    Equal keys always land in one partition (NULL keys together, first), so
-    the key ranges of two parts never share more than a boundary value.
+    ``key`` is a column or a list of columns (ordered lexicographically). Rows
+    with equal keys are two halves that each land in one partition, so a key
+    with very many rows is written by two tasks and the key ranges of two
+    parts never share more than a boundary value. NULL keys stay together, first.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    order = [F.col(k).asc_nulls_first() for k in ([key] if isinstance(key, str) else key)]
-    return df.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    keys = [key] if isinstance(key, str) else key
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    half = F.when(F.col(keys[0]).isNotNull(), F.pmod(F.xxhash64(*df.columns), F.lit(2)))
+    return df.repartitionByRange(files, *order, half).sortWithinPartitions(*order)
 
 
 FILE_UNIT = "_metadata.file_path"

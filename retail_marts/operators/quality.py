@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.operators.star import orphans
@@ -111,3 +111,38 @@ def run_gates(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame)
         by_name = {g.check_name: g for g in collect_gates(both)}
         results += [by_name["orphaned_customers"], by_name["orphaned_products"]]
     return enforce(results)
+
+
+#: Every reference from a raw table to another: child, its key column, parent.
+REFERENCES = (
+    ("orders", "customer_id", "customers"),
+    ("order_items", "order_id", "orders"),
+    ("order_items", "product_id", "products"),
+    ("order_items", "seller_id", "sellers"),
+    ("payments", "order_id", "orders"),
+)
+
+
+def reference_audit(child: DataFrame, parent: DataFrame, key: str, relation: str) -> DataFrame:
+    """One row on a reference: child rows, those with a NULL key or without a parent, and parents without a child.
+
+    Both tables' keys are counted before they meet in one shuffle, so neither
+    a frequent key nor NULLs fill a task.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    keys = child.select(F.col(key).alias("k"), one.alias("held"), none.alias("known")).unionByName(
+        parent.where(F.col(key).isNotNull()).select(F.col(key).alias("k"), none.alias("held"), one.alias("known"))
+    )
+    per_key = keys.groupBy("k").agg(F.sum("held").alias("held"), F.max("known").alias("known"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("held"))), none)
+
+    orphan = F.col("k").isNotNull() & (F.col("known") == 0)
+    return per_key.agg(
+        F.lit(relation).alias("relation"),
+        F.coalesce(F.sum("held"), none).alias("child_rows"),
+        total(F.col("k").isNull()).alias("null_rows"),
+        total(orphan).alias("orphan_rows"),
+        F.count_if((F.col("known") == 1) & (F.col("held") == 0)).alias("unused_parents"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.keys import spread_null_key
-from retail_marts.operators import approx, quality, reports, staging, star
+from retail_marts.operators import approx, behaviour, ledger, quality, reports, staging, star
 from retail_marts.operators.reports import JUNE_2017
 from retail_marts.plans.models import StarModels
 from retail_marts.schemas import DATASETS
@@ -310,3 +310,35 @@ def seller_handover(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per seller: items handed to the carrier, and those handed over late."""
     raw = RawTables(spark, raw_dir)
     return reports.seller_handover(raw.orders, raw.order_items)
+
+
+# -- customers' behaviour and the raw layer's references --------------------------
+
+
+def customer_rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per person: days since the last order, orders and spend, each scored from 1 to 5."""
+    return behaviour.customer_rfm(ledger.customer_items(RawTables(spark, raw_dir)))
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of products that orders hold together, with the lift over chance."""
+    m = models(spark, raw_dir)
+    return behaviour.products_bought_together(m.stg_orders, m.stg_order_items)
+
+
+def order_stage_durations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typical and slow hours of each delivery stage by purchase month, each order counted once."""
+    return behaviour.order_stage_durations(ledger.one_per_key(RawTables(spark, raw_dir)["orders"], "order_id"))
+
+
+def raw_reference_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per reference between raw tables: child rows, NULL keys, orphans and parents never used."""
+    raw = RawTables(spark, raw_dir)
+    parts = [
+        quality.reference_audit(raw[child].select(key), raw[parent].select(key), key, f"{child}.{key}")
+        for child, key, parent in quality.REFERENCES
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -357,3 +357,108 @@ JOIN (SELECT order_id, min(order_delivered_carrier_date) AS order_delivered_carr
 WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL
 GROUP BY i.seller_id
 """
+
+# One raw row per key: the fewest NULLs first, then the smallest values.
+LEDGER_CTES = """
+WITH counted_items AS (
+  SELECT * FROM raw_order_items WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY
+    (product_id IS NULL)::INT + (seller_id IS NULL)::INT + (shipping_limit_date IS NULL)::INT + (price IS NULL)::INT
+      + (freight_value IS NULL)::INT,
+    product_id NULLS LAST, seller_id NULLS LAST, shipping_limit_date NULLS LAST, price NULLS LAST, freight_value NULLS LAST) = 1
+), counted_orders AS (
+  SELECT * FROM raw_orders WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY
+    (customer_id IS NULL)::INT + (order_status IS NULL)::INT + (order_purchase_timestamp IS NULL)::INT
+      + (order_approved_at IS NULL)::INT + (order_delivered_carrier_date IS NULL)::INT
+      + (order_delivered_customer_date IS NULL)::INT + (order_estimated_delivery_date IS NULL)::INT,
+    customer_id NULLS LAST, order_status NULLS LAST, order_purchase_timestamp NULLS LAST, order_approved_at NULLS LAST,
+    order_delivered_carrier_date NULLS LAST, order_delivered_customer_date NULLS LAST, order_estimated_delivery_date NULLS LAST) = 1
+), counted_customers AS (
+  SELECT * FROM raw_customers WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY
+    (customer_unique_id IS NULL)::INT + (customer_zip_code_prefix IS NULL)::INT + (customer_city IS NULL)::INT
+      + (customer_state IS NULL)::INT,
+    customer_unique_id NULLS LAST, customer_zip_code_prefix NULLS LAST, customer_city NULLS LAST, customer_state NULLS LAST) = 1
+), counted_products AS (
+  SELECT * FROM raw_products WHERE product_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY
+    (product_category_name IS NULL)::INT + (product_name_lenght IS NULL)::INT + (product_description_lenght IS NULL)::INT
+      + (product_photos_qty IS NULL)::INT + (product_weight_g IS NULL)::INT + (product_length_cm IS NULL)::INT
+      + (product_height_cm IS NULL)::INT + (product_width_cm IS NULL)::INT,
+    product_category_name NULLS LAST) = 1
+), counted_sellers AS (
+  SELECT * FROM raw_sellers WHERE seller_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY
+    (seller_zip_code_prefix IS NULL)::INT + (seller_city IS NULL)::INT + (seller_state IS NULL)::INT,
+    seller_zip_code_prefix NULLS LAST, seller_city NULLS LAST, seller_state NULLS LAST) = 1
+), item_ledger AS (
+  SELECT i.order_id, i.order_item_id, o.customer_id, c.customer_unique_id, c.customer_state, i.product_id,
+         CASE WHEN p.product_id IS NOT NULL THEN coalesce(p.product_category_name, 'unknown') END AS product_category_name,
+         i.seller_id, s.seller_state, CAST(o.order_purchase_timestamp AS DATE) AS order_date, o.order_status,
+         CAST(date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER)
+           AS delivery_days,
+         i.price, i.freight_value
+  FROM counted_items i
+  LEFT JOIN counted_orders o ON i.order_id = o.order_id
+  LEFT JOIN counted_customers c ON o.customer_id = c.customer_id
+  LEFT JOIN counted_products p ON i.product_id = p.product_id
+  LEFT JOIN counted_sellers s ON i.seller_id = s.seller_id
+)
+"""
+
+ITEM_LEDGER_SQL = LEDGER_CTES + "SELECT * FROM item_ledger"
+
+CUSTOMER_RFM_SQL = LEDGER_CTES + """
+, persons AS (
+  SELECT customer_unique_id, max(order_date) AS last_date, count(DISTINCT order_id) AS order_count,
+         round(coalesce(sum(CAST(price AS DECIMAL(18, 2))), 0), 2) AS total_spend
+  FROM item_ledger WHERE customer_unique_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1
+)
+SELECT customer_unique_id, CAST(date_diff('day', last_date, max(last_date) OVER ()) AS INTEGER) AS recency_days, order_count,
+       CAST(total_spend AS DOUBLE) AS total_spend,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM persons
+"""
+
+ORDER_STAGE_DURATIONS_SQL = LEDGER_CTES + """
+, lengths AS (
+  SELECT order_purchase_timestamp AS bought, unnest(['approval', 'handover', 'transit', 'total']) AS stage,
+         unnest([epoch(order_approved_at) - epoch(order_purchase_timestamp),
+                 epoch(order_delivered_carrier_date) - epoch(order_approved_at),
+                 epoch(order_delivered_customer_date) - epoch(order_delivered_carrier_date),
+                 epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp)]) / 3600 AS hours
+  FROM counted_orders WHERE order_purchase_timestamp IS NOT NULL
+)
+SELECT CAST(year(bought) AS INTEGER) AS year, CAST(month(bought) AS INTEGER) AS month, stage, count(*) AS orders,
+       quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours
+FROM lengths WHERE hours IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _q("""
+, baskets AS (SELECT DISTINCT order_id, product_id FROM fact_orders WHERE product_id IS NOT NULL),
+each_product AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(x.orders) AS orders_a, any_value(y.orders) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM baskets) / (any_value(x.orders) * any_value(y.orders)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN each_product x ON a.product_id = x.product_id JOIN each_product y ON b.product_id = y.product_id
+GROUP BY 1, 2
+""")
+
+RAW_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{key}' AS relation, count(*) AS child_rows, count(*) FILTER ({key} IS NULL) AS null_rows,
+       count(*) FILTER ({key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_rows,
+       (SELECT count(DISTINCT {key}) FROM {parent}
+        WHERE {key} NOT IN (SELECT {key} FROM raw_{child} WHERE {key} IS NOT NULL)) AS unused_parents
+FROM raw_{child}"""
+    for child, key, parent in (
+        ("orders", "customer_id", "raw_customers"),
+        ("order_items", "order_id", "raw_orders"),
+        ("order_items", "product_id", "raw_products"),
+        ("order_items", "seller_id", "raw_sellers"),
+        ("payments", "order_id", "raw_orders"),
+    )
+)

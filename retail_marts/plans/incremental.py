@@ -13,12 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.sources.warehouse import Warehouse
 from retail_marts.streaming import stage_ingest
 
 
-def load_new_files(spark: SparkSession, stage_root: str, target: str, files_per_batch: int | None = None) -> None:
-    """Load every stage file not loaded into ``target`` before; returns when done."""
-    for query in stage_ingest.start_all(spark, stage_root, target, available_now=True, files_per_batch=files_per_batch):
+def load_new_files(
+    spark: SparkSession, stage_root: str, target: str, files_per_batch: int | None = None, warehouse: Warehouse | None = None
+) -> None:
+    """Load every stage file not loaded into ``target`` before; returns when done.
+
+    With a ``warehouse``, its raw tables and rejects tables grow by what was loaded.
+    """
+    for query in stage_ingest.start_all(spark, stage_root, target, True, files_per_batch, warehouse):
         query.awaitTermination()
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.dates import month_label
-from retail_marts.operators import layout, marts, quality, reports
+from retail_marts.operators import layout, ledger, marts, quality, reports
 from retail_marts.operators.quality import GateResult, QualityGateError
 from retail_marts.operators.staging import MODELS, StagingModel
 from retail_marts.schemas import DATASETS
@@ -410,6 +410,19 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dashboard_long(wh)
 
 
+# -- the item ledger -------------------------------------------------------------------------
+
+def build_item_ledger(wh: Warehouse) -> DataFrame:
+    """Store every sold item once, and apart from it the item rows that lack a key."""
+    raw = {name: wh.raw(name) for name in DATASETS}
+    wh.replace_table(MARTS, "items_without_key", ledger.items_without_key(raw["order_items"]))
+    return wh.replace_table(MARTS, "item_ledger", ledger.item_ledger(raw).sortWithinPartitions("order_date"))
+
+
+def item_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return build_item_ledger(_warehouse_over(spark, raw_dir, "ledger"))
+
+
 # -- layout and reuse ---------------------------------------------------------------------
 
 def _partitions(spark: SparkSession) -> int:

@@ -7,6 +7,10 @@ catalog entry pointed at it. Readers therefore see either the old complete
 version or the new complete version; a job stopped part-way leaves at most an
 unreferenced directory behind, and a rerun simply writes another version.
 
+A table can also grow: each delivery is a complete folder that one catalog
+update adds to the table as a part, so a delivery is there as a whole or not at
+all, and adding it again changes nothing.
+
 Staging models are catalog views over the raw tables, so they follow every
 later change of a raw table without being rebuilt.
 """
@@ -18,6 +22,7 @@ import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retail_marts.functions.keys import spread_null_key
@@ -27,12 +32,15 @@ from retail_marts.sources.files import delete
 RAW, STAGING, MARTS = "raw", "staging", "marts"
 LAYERS = (RAW, STAGING, MARTS)
 
+#: Partition column of tables that grow by deliveries, hidden when they are read; and the part of what was there before.
+PART, FIRST_PART = "delivery", "initial"
+
 STAGING_VIEWS = ("stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_payments")
 CORE_MARTS = ("fact_orders", "dim_customer", "dim_product", "dim_date")
 REPORT_TABLES = ("monthly_revenue", "top_categories", "revenue_by_state", "kpis")
 
 #: What the gates and the clustering store beside the marts.
-CHECK_TABLES = ("dq_results", "fact_orders_file_ranges")
+CHECK_TABLES = ("dq_results", "fact_orders_file_ranges", "delivery_report", "item_ledger", "items_without_key")
 
 
 def _quote(identifier: str) -> str:
@@ -57,7 +65,7 @@ class Warehouse:
         self.raw_buckets = raw_buckets
         # version folders written by this object, and where each table points now
         self._made: list[str] = []
-        self._current: dict[tuple[str, str], str] = {}
+        self._current: dict[tuple[str, str], list[str]] = {}
         self._lock = threading.Lock()
 
     # -- names ---------------------------------------------------------------
@@ -74,7 +82,7 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(layer, name))
+        return self.spark.table(self.qualified(layer, name)).drop(PART)
 
     def raw(self, dataset: str) -> DataFrame:
         return self.table(RAW, dataset)
@@ -137,7 +145,7 @@ class Warehouse:
         ddl = schema if isinstance(schema, str) else schema.toDDL()
         fqn = self.qualified(layer, name)
         with self._lock:
-            self._current[(layer, name)] = location
+            self._current[(layer, name)] = [location]
         if buckets is not None:
             key, count = buckets
             self.spark.sql(f"DROP TABLE IF EXISTS {fqn}")
@@ -160,8 +168,49 @@ class Warehouse:
 
     def _bucketed(self, fqn: str) -> bool:
         """Whether the catalog expects a table's files to be bucketed."""
-        rows = self.spark.sql(f"DESCRIBE EXTENDED {fqn}").where("col_name = 'Num Buckets'").collect()
-        return bool(rows) and int(rows[0]["data_type"]) > 0
+        return int(self._described(fqn, "Num Buckets") or 0) > 0
+
+    def _described(self, fqn: str, field: str) -> str | None:
+        """What the catalog says about a table in one field of its description."""
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {fqn}").where(F.col("col_name") == field).collect()
+        return rows[-1]["data_type"] if rows else None
+
+    def append(self, layer: str, name: str, part: str, location: str, schema: StructType | str) -> None:
+        """Add a complete folder of Parquet files to a table as ``part``, unless the table has that part.
+
+        The files that the table had before stay where they are. A plain table
+        is first described anew as one that has parts: under another name that
+        then takes the table's place, so a stop in between is made good by the
+        next call. Bucketing ends there, as added files are not bucketed.
+        """
+        fqn, parted = self.qualified(layer, name), f"{name}_in_parts"
+        if not self.exists(layer, name) or PART not in self.spark.table(fqn).columns:
+            if self.exists(layer, name) or not self.exists(layer, parted):
+                ddl, root = schema if isinstance(schema, str) else schema.toDDL(), self.new_version(layer, name)
+                self._keep(layer, name, root)
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, parted)} ({ddl}, {PART} STRING) USING parquet "
+                    f"PARTITIONED BY ({PART}) LOCATION {_text(root)}"
+                )
+            if self.exists(layer, name):
+                self._add_part(self.qualified(layer, parted), FIRST_PART, self._described(fqn, "Location"))
+                self.spark.sql(f"DROP TABLE {fqn}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, parted)} RENAME TO {fqn}")
+        self._add_part(fqn, part, location)
+        self._keep(layer, name, location)
+
+    def has_part(self, layer: str, name: str, part: str) -> bool:
+        """Whether a delivery is in a table already."""
+        if not self.exists(layer, name) or PART not in self.spark.table(self.qualified(layer, name)).columns:
+            return False
+        return not self.spark.sql(f"SHOW PARTITIONS {self.qualified(layer, name)} PARTITION ({PART} = {_text(part)})").isEmpty()
+
+    def _keep(self, layer: str, name: str, location: str) -> None:
+        with self._lock:
+            self._current.setdefault((layer, name), []).append(location)
+
+    def _add_part(self, fqn: str, part: str, location: str) -> None:
+        self.spark.sql(f"ALTER TABLE {fqn} ADD IF NOT EXISTS PARTITION ({PART} = {_text(part)}) LOCATION {_text(location)}")
 
     def replace_table(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as the new complete version of a table and return it."""
@@ -209,7 +258,7 @@ class Warehouse:
         from an older version is still needed.
         """
         with self._lock:
-            live = list(self._current.values())
+            live = [location for locations in self._current.values() for location in locations]
             before = (datetime.now(timezone.utc) - keep).strftime("%Y%m%dT%H%M%S")
             due = [p for p in self._made if p.rsplit("/v", 1)[1].split("-")[0] <= before]
             stale = [p for p in due if not any(loc == p or loc.startswith(p + "/") for loc in live)]

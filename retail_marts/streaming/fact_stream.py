@@ -5,9 +5,10 @@ streams; this query reads both raw outputs as streams and inner-joins them on
 order_id with Spark's stream-stream join. Without a watermark every order and
 item stays in the join state, so an item that arrives long before or after
 its order still meets it, and each matching pair is emitted exactly once.
-The result goes to a Parquet file sink, whose log makes every committed
-batch visible atomically and lets a restarted query continue from its
-checkpoint without repeats.
+Each batch of matches is written to a folder of its own, which then becomes a
+part of the warehouse's fact table in one catalog update. A batch repeated
+after a stop finds its part added, or writes it anew, so nothing is there twice. Without a warehouse the result goes to a Parquet file sink, whose log
+does the same for a bare folder.
 
 State size grows with the data, so ``start(..., state_store="rocksdb")``
 runs the join on the RocksDB state store, which keeps the state on local
@@ -16,6 +17,7 @@ disk and checkpoints it incrementally, instead of in executor memory.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts.operators import marts, staging
 from retail_marts.schemas import FACT_SCHEMA_DDL, RAW_ORDER_ITEMS, RAW_ORDERS
+from retail_marts.sources.warehouse import MARTS, Warehouse
 from retail_marts.streaming import stage_ingest
 
 
@@ -75,19 +78,23 @@ def start(
     files_per_batch: int | None = None,
     processing_time: str = "1 minute",
     state_store: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> StreamingQuery:
-    """Start appending matched fact rows to the Parquet folder ``fact_dir``.
+    """Start appending matched fact rows to the warehouse's fact table, or to the Parquet folder ``fact_dir`` alone.
 
     ``state_store`` names the join's state store ("rocksdb"); by default the
     session's own is used. A restarted query keeps the one it started with.
     """
-    writer = (
-        fact_stream(spark, raw_target, files_per_batch)
-        .writeStream.format("parquet")
-        .option("path", fact_dir)
-        .option("checkpointLocation", f"{fact_dir.rstrip('/')}_progress")
-        .outputMode("append")
-    )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        part = f"stream-{batch_id:010d}"
+        if not warehouse.has_part(MARTS, "fact_orders", part):
+            folder = f"{fact_dir.rstrip('/')}/{part}-{uuid.uuid4().hex[:8]}"
+            batch.write.parquet(folder)
+            warehouse.append(MARTS, "fact_orders", part, folder, FACT_SCHEMA_DDL)
+
+    writer = fact_stream(spark, raw_target, files_per_batch).writeStream.outputMode("append")
+    writer = writer.foreachBatch(add) if warehouse else writer.format("parquet").option("path", fact_dir)
+    writer = writer.option("checkpointLocation", f"{fact_dir.rstrip('/')}_progress")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     with _state_store(spark, state_store):
         return writer.start()
@@ -98,7 +105,7 @@ def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA_DDL).parquet(fact_dir)
 
 
-def run_to_completion(spark: SparkSession, stage_root: str, target: str) -> DataFrame:
+def run_to_completion(spark: SparkSession, stage_root: str, target: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest items first and orders later, joining after each arrival.
 
     Items wait in the join state until their orders arrive; the final fact
@@ -108,5 +115,5 @@ def run_to_completion(spark: SparkSession, stage_root: str, target: str) -> Data
     fact_dir = f"{target.rstrip('/')}/fact_orders"
     for dataset in ("order_items", "orders"):
         stage_ingest.start(spark, stage_root, raw_target, dataset, available_now=True, files_per_batch=1).awaitTermination()
-        start(spark, raw_target, fact_dir, available_now=True, files_per_batch=1).awaitTermination()
-    return read_fact(spark, fact_dir)
+        start(spark, raw_target, fact_dir, available_now=True, files_per_batch=1, warehouse=warehouse).awaitTermination()
+    return warehouse.mart("fact_orders") if warehouse else read_fact(spark, fact_dir)

@@ -9,6 +9,10 @@ progress record: every file is taken into exactly one batch, and a batch that
 is replayed after a stop finds its folders already committed and skips them,
 so no row is written twice and no file is skipped.
 
+With a warehouse, each finished batch also becomes a part of its raw table and
+rejects table there, in one catalog update each that a replay repeats without
+effect.
+
 Layout under the target folder::
 
     <dataset>/batch-<id>/load_status=loaded/    accepted rows (raw schema)
@@ -24,10 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts.schemas import DATASETS
-from retail_marts.sources.csv_load import LOADED, REJECTED
+from retail_marts.sources.csv_load import LOADED, REJECT_SCHEMA_DDL, REJECTED
 from retail_marts.sources.files import committed, exists
 from retail_marts.sources.ingest import STORED_LINE_DDL, classify_stage_lines, write_load
 from retail_marts.sources.stage import number_lines, text_with_origin
+from retail_marts.sources.warehouse import RAW, Warehouse, rejects_table
 
 MAX_FILE_AGE = "36500d"
 REPORT_DDL = "dataset string, file_name string, data_lines bigint, loaded_rows bigint, rejected_rows bigint"
@@ -50,14 +55,24 @@ def read_rows(spark: SparkSession, target: str, dataset: str) -> DataFrame:
 class BatchLoader:
     """foreachBatch handler loading one micro-batch of one dataset's files."""
 
-    def __init__(self, stage_root: str, target: str, dataset: str):
+    def __init__(self, stage_root: str, target: str, dataset: str, warehouse: Warehouse | None = None):
         self.stage_root = stage_root
         self.target = target.rstrip("/")
         self.dataset = dataset
+        self.warehouse = warehouse
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         out = f"{self.target}/{self.dataset}/batch-{batch_id:010d}"
+        self.load(batch, batch_id, out)
+        tables = {LOADED: (self.dataset, DATASETS[self.dataset].schema), REJECTED: (rejects_table(self.dataset), REJECT_SCHEMA_DDL)}
+        for status, (table, schema) in tables.items() if self.warehouse else ():
+            if exists(batch.sparkSession, f"{out}/load_status={status}"):
+                part = "-".join([self.target.rsplit("/", 1)[-1], f"{batch_id:010d}"])
+                self.warehouse.append(RAW, table, part, f"{out}/load_status={status}", schema)
+
+    def load(self, batch: DataFrame, batch_id: int, out: str) -> None:
+        """Write the batch's rows, rejected lines and file report, unless they are there."""
+        spark = batch.sparkSession
         report = f"{self.target}/_files/{self.dataset}/batch-{batch_id:010d}"
         rows_done, report_done = committed(spark, out), committed(spark, report)
         if rows_done and report_done:
@@ -87,8 +102,9 @@ def start(
     available_now: bool = False,
     files_per_batch: int | None = None,
     processing_time: str = "1 minute",
+    warehouse: Warehouse | None = None,
 ) -> StreamingQuery:
-    """Start ingesting one dataset folder of the stage.
+    """Start ingesting one dataset folder of the stage, into ``warehouse`` as well if given.
 
     ``available_now`` processes every file present at start (in batches of
     ``files_per_batch``) and stops; otherwise the query keeps running and picks
@@ -102,7 +118,7 @@ def start(
     lines = text_with_origin(reader.load(f"{stage_root.rstrip('/')}/{dataset}"))
     writer = (
         lines.writeStream.queryName(f"ingest_{dataset}_{abs(hash(target)) % 10**8}")
-        .foreachBatch(BatchLoader(stage_root, target, dataset))
+        .foreachBatch(BatchLoader(stage_root, target, dataset, warehouse))
         .option("checkpointLocation", f"{target.rstrip('/')}/_progress/{dataset}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -115,10 +131,11 @@ def start_all(
     target: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
+    warehouse: Warehouse | None = None,
 ) -> list[StreamingQuery]:
     """Start one ingest query per dataset folder present in the stage."""
     return [
-        start(spark, stage_root, target, name, available_now, files_per_batch)
+        start(spark, stage_root, target, name, available_now, files_per_batch, warehouse=warehouse)
         for name in DATASETS
         if exists(spark, f"{stage_root.rstrip('/')}/{name}")
     ]

@@ -47,6 +47,10 @@ CASES = {
     "freight_share_by_category": analytics_sql.FREIGHT_SHARE_BY_CATEGORY_SQL,
     "payment_type_by_state": analytics_sql.PAYMENT_TYPE_BY_STATE_SQL,
     "seller_handover": analytics_sql.SELLER_HANDOVER_SQL,
+    "customer_rfm": analytics_sql.CUSTOMER_RFM_SQL,
+    "order_stage_durations": analytics_sql.ORDER_STAGE_DURATIONS_SQL,
+    "products_bought_together": analytics_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "raw_reference_audit": analytics_sql.RAW_REFERENCE_AUDIT_SQL,
 }
 
 
