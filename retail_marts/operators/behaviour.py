@@ -66,6 +66,7 @@ def pairs_within(rows: DataFrame, group: str, member: str, part_size: int = BASK
     sized = rows.select(group, member, parts.alias("parts")).withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")).cast("int"))
     cells = sized.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     cells = cells.select(group, F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", member)
+    cells = cells.repartition(group, "i", "j")  # dealt out before pairing, also when the planner would broadcast a side
     left, right = (cells.withColumnsRenamed({"part": f"part_{x}", member: x}) for x in "ab")
     return left.join(right, [group, "i", "j"]).where("a < b AND (i = j OR part_a <> part_b)").select(group, "a", "b")
 
