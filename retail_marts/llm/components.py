@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.sources.files import delete
 from retail_marts.sources.scratch import fresh_folder
 
 
+#: Where ``stored`` put each table that is still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """The same rows, read back from a new table in the session's shared folder."""
     path = fresh_folder(frame.sparkSession, label)
     frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    table = frame.sparkSession.read.parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote, once nothing reads it any more."""
+    delete(table.sparkSession, _folders.pop(table))
 
 
 def components(links: DataFrame) -> DataFrame:

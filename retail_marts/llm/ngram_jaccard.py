@@ -20,11 +20,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.batches import slices, words
-from retail_marts.llm.components import components, stored
+from retail_marts.llm.components import components, release, stored
 
 #: N-grams found in at least so many documents count as frequent and come last in a set's order.
 FREQUENT = 16
@@ -32,8 +32,10 @@ FREQUENT = 16
 MOST_FREQUENT = 1 << 20
 #: Documents sharing an n-gram that are compared pair by pair; more are compared in blocks.
 PAIRWISE = 16
-#: Documents on a side of a block.
-BLOCK = 256
+#: Documents on a side of a block, and n-grams of all of them.
+BLOCK, BLOCK_NGRAMS = 256, 1 << 21
+#: Documents of a component that are compared with others before all are.
+SPEAKERS = 4
 #: Flags in a broadcast table of hashes, a multiple of 64.
 SLOTS = 1 << 24
 #: N-grams multiplied at once in a block.
@@ -187,6 +189,39 @@ def block_links(percent: int):
     return run
 
 
+def block_count(n: Column, ngrams: Column) -> Column:
+    """In how many parts a group of ``n`` sets with so many n-grams in all is compared."""
+    return F.greatest(F.ceil(n / BLOCK), F.ceil(ngrams / BLOCK_NGRAMS), F.lit(1)).cast("int")
+
+
+def star_cells(members: DataFrame) -> DataFrame:
+    """Blocks in which each group's members (ngram, node, size) meet one part of the group: as many rows as members, twice at most."""
+    groups = members.groupBy("ngram").agg(block_count(F.count("*"), F.sum("size")).alias("parts"))
+    dealt = members.join(groups, "ngram").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    places = F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    return dealt.select("ngram", F.lit(0).alias("i"), F.explode(places).alias("j"), "node", (F.col("part") > 0).cast("int").alias("side"))
+
+
+def apart_cells(members: DataFrame) -> DataFrame:
+    """Blocks in which the members outside a group's largest component meet the whole group (ngram, node, size, component)."""
+    sizes = members.groupBy("ngram", "component").agg(F.count("*").alias("n"), F.sum("size").alias("ngrams"))
+    groups = sizes.groupBy("ngram").agg(F.max(F.struct("n", "ngrams", "component")).alias("most"), F.sum("n").alias("n"), F.sum("ngrams").alias("ngrams"))
+    rest = block_count(F.col("n") - F.col("most.n"), F.col("ngrams") - F.col("most.ngrams"))
+    groups = groups.where("n > most.n").select("ngram", F.col("most.component").alias("most"), block_count(F.col("n"), F.col("ngrams")).alias("parts"), rest.alias("rest"))
+    dealt = members.join(groups, "ngram")
+    hashed, count = F.xxhash64("node"), lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    whole = dealt.select("ngram", F.explode(count("rest")).alias("i"), F.pmod(hashed, F.col("parts")).cast("int").alias("j"), "node", F.lit(0).alias("side"))
+    outside = dealt.where("component <> most").select("ngram", F.pmod(hashed, F.col("rest")).cast("int").alias("i"), F.explode(count("parts")).alias("j"), "node", F.lit(1).alias("side"))
+    return whole.union(outside)
+
+
+def distinct_cells(cells: DataFrame) -> DataFrame:
+    """One of the blocks that hold the same sets, as n-grams of a shared passage give."""
+    content = F.sum(F.xxhash64("node", "side").cast("decimal(20,0)")).alias("content")
+    same = cells.groupBy("ngram", "i", "j").agg(content).groupBy("content").agg(F.min(F.struct("ngram", "i", "j")).alias("cell")).select("cell.*")
+    return cells.join(same, ["ngram", "i", "j"])
+
+
 def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group rows of (doc_id, text) whose n-gram sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -198,7 +233,10 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     rows = stored(prefixes(docs, n, percent, frequent_ngrams(docs, n, percent)), "prefixes")
     repeated = rows.select(F.explode("rarest").alias("ngram")).groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1")
     own = stored(places(rows, seen(repeated, "ngram")).dropDuplicates(["ngram", "node"]), "places")
+    named = stored(rows.select("doc_id", "n_shingles", "node"), "named")
+    release(rows)
     shared = stored(own.join(own.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1"), "ngram"), "shared")
+    release(own)
 
     # What two sets share stands among the rarest n-grams of both, or after those of one of them.
     few = shared.where(F.col("n") <= PAIRWISE).groupBy("ngram").agg(F.array_sort(F.collect_list(F.struct("node", "size"))).alias("members"))
@@ -207,30 +245,37 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     counted = few.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.count("*").alias("common"))
     most = F.col("common") + F.ceil(percent * F.greatest("a.size", "b.size") / 100) - 1
     pairs = stored(counted.where((100 + percent) * most >= percent * (F.col("a.size") + F.col("b.size"))).select("a.node", F.col("b.node").alias("other")).toDF("a", "b"), "pairs")
+    many = shared.where(F.col("n") > PAIRWISE).select("ngram", "node", "size")
 
-    # a group of many is cut into parts, and each pair of parts is a block
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("node"), parts).cast("int")
-    many = shared.where(F.col("n") > PAIRWISE).select("ngram", "node", parts.alias("parts"), part.alias("part"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    cells = many.select("ngram", "node", "part", other).select("node", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "ngram", (F.col("part") > F.col("other")).cast("int").alias("side"))
-    # n-grams with the same documents make the same block
-    same = cells.groupBy("ngram", "i", "j").agg(F.sum(F.xxhash64("node", "side").cast("decimal(20,0)")).alias("block")).groupBy("block").agg(F.min(F.struct("ngram", "i", "j")).alias("cell")).select("cell.*")
-    cells = stored(cells.join(same, ["ngram", "i", "j"]), "cells")
-
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(cells.select("node"))
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(many.select("node"))
     sets = stored(ngram_sets_of(docs, seen(needed, "node"), n), "sets")
     one, two = (sets.select(F.col("node").alias(x), F.col("ngrams").alias(f"set_{x}")) for x in "ab")
     overlap = F.size(F.array_intersect("set_a", "set_b"))
     alike = 100 * overlap >= percent * (F.size("set_a") + F.size("set_b") - overlap)
-    links = pairs.join(one, "a").join(two, "b").where(alike).select("a", "b")
-    blocks = cells.join(sets, "node").groupBy("ngram", "i", "j").applyInArrow(block_links(percent), "a long, b long")
-    found = components(links.union(blocks))
-
-    named = rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    full = named.where("n_shingles > 0")
+    links = stored(pairs.join(one, "a").join(two, "b").where(alike).select("a", "b"), "links")
+
+    def compared(cells: DataFrame) -> DataFrame:
+        return cells.join(sets, "node").groupBy("ngram", "i", "j").applyInArrow(block_links(percent), "a long, b long")
+
+    def apart(links: DataFrame) -> DataFrame:
+        """The members of large groups that links leave in several components."""
+        labelled = many.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        several = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return stored(labelled.join(several.select("ngram"), "ngram", "left_semi"), "apart")
+
+    # Copies choose the same of their n-grams, so one comparison each links most of them. Then a few members speak for
+    # each component, and last all that is still apart is compared: what links have joined needs no comparison.
+    chosen = many.groupBy("node").agg(F.min(F.struct(F.xxhash64("ngram"), "ngram", "size")).alias("c")).select("c.ngram", "node", "c.size")
+    links = stored(links.union(compared(star_cells(chosen))), "links")
+    speakers = apart(links).groupBy("ngram", "component", F.pmod(F.xxhash64("node"), F.lit(SPEAKERS))).agg(F.min(F.struct("node", "size")).alias("s"))
+    links = stored(links.union(compared(distinct_cells(star_cells(speakers.select("ngram", "s.node", "s.size"))))), "links")
+    links = stored(links.union(compared(distinct_cells(apart_cells(apart(links))))), "links")
+    release(sets)
+
+    grouped = named.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    full = grouped.where("n_shingles > 0")
     smallest = full.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    empty = named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    empty = grouped.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return full.join(smallest, "group").select("doc_id", "n_shingles", "component_id").union(empty)
 
 

@@ -14,6 +14,7 @@ counts of all chunks, taken in numpy.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from retail_marts.llm.batches import slices
 
 LIMIT = 4096
 SPACE = "▁"
-#: States and chunks that a task keeps compiled before it starts afresh.
-KEPT = 300_000
+#: Counted chunks that a worker remembers, and compiled states that it keeps, before it starts afresh with them.
+CHUNKS, STATES = 500_000, 300_000
 
 
 class CountingTransducer:
@@ -37,15 +38,15 @@ class CountingTransducer:
         ids = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in ids}
         self.openings = {piece[:n] for piece in self.scores for n in range(len(piece))}
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.chunks: dict[str, int] = {}
         self.forget()
 
     def forget(self) -> None:
         """Drop what is compiled; the start state is 0: nothing open, no token before."""
+        self.fits: dict[tuple[str, str], bool] = {}
         self.states: list[tuple] = [("", (("", 0),))]
         self.numbers = {self.states[0]: 0}
         self.steps: list[dict[str, tuple[int, int]]] = [{}]
-        self.chunks: dict[str, int] = {}
 
     def merge(self, text: str) -> list[str]:
         """Exact merging: always the best-scored pair, the leftmost of equal ones."""
@@ -91,8 +92,10 @@ class CountingTransducer:
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text, null counting as empty."""
-        if len(self.states) > KEPT or len(self.chunks) > KEPT:
+        if len(self.states) > STATES:
             self.forget()
+        if len(self.chunks) > CHUNKS:
+            self.chunks.clear()
         texts = pc.fill_null(texts, "")
         parts = pc.split_pattern(texts, " ")
         coded = parts.flatten().dictionary_encode()
@@ -112,6 +115,12 @@ class CountingTransducer:
         return total
 
 
+@lru_cache(maxsize=4)
+def transducer(model_file: str) -> CountingTransducer:
+    """The worker process's transducer for a file, compiled further from task to task."""
+    return CountingTransducer(model_file)
+
+
 def count_tokens(docs: DataFrame, model_file: str, limit: int = LIMIT) -> DataFrame:
     """Bytes and tokens of every whole text, and whether the tokens exceed ``limit``.
 
@@ -119,10 +128,9 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = LIMIT) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = CountingTransducer(model_file)
         for batch in slices(batches, "text"):
             text = batch.column("text")
-            counts = transducer.count_texts(text)
+            counts = transducer(model_file).count_texts(text)
             yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "n_bytes": pc.fill_null(pc.binary_length(text), 0).cast(pa.int64()), "n_tokens": counts, "over_limit": counts > limit})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
