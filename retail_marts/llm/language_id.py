@@ -41,6 +41,7 @@ class LanguageModel:
     languages: list[str]
     log_prior: np.ndarray
     log_prob: np.ndarray  # BUCKETS by languages
+    expected: np.ndarray  # mean log-probability of an n-gram in a language's own texts
 
 
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,23 +103,29 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
         yield pa.record_batch({"k": k.astype(np.int32), "bucket": bucket.astype(np.int32), "n": counts[k, bucket]})
 
     found = used.mapInArrow(count, "k int, bucket int, n long").groupBy("k", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full((BUCKETS, len(languages)), 0.5)
-    counts[found["bucket"], found["k"]] += found["n"]
+    counts = np.zeros((BUCKETS, len(languages)))
+    counts[found["bucket"], found["k"]] = found["n"]
+    log_prob = np.log((counts + 0.5) / (counts + 0.5).sum(axis=0))
     weight = np.array([float(sizes[name]) for name in languages])
-    return LanguageModel(languages, np.log(weight / weight.sum()), np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    return LanguageModel(languages, np.log(weight / weight.sum()), log_prob.astype(np.float32), (counts * log_prob).sum(axis=0) / counts.sum(axis=0))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the posterior probability of that language) to every row.
+    """Add ``lang_pred``, ``score`` (the posterior probability of that language) and ``fit`` to every row.
 
-    A text that is null or has no letters gets ``und`` and a score of 0, as
-    does every text without a model. Other columns pass through; columns that
-    already have these two names are replaced.
+    The score only compares the learned languages. ``fit`` tells whether the
+    text is in any of them: by how much the mean log-probability of its
+    n-grams exceeds that of the language's own texts, so it is about 0 for
+    those and far below for a language that was never learned.
+
+    A text that is null or has no letters gets ``und`` and zeros, as does every
+    text without a model. Other columns pass through; columns that already
+    have these names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    docs = docs.drop("lang_pred", "score", "fit")
+    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("fit", T.DoubleType())])
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "fit": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,14 +133,18 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
         names = np.array([*known.languages, UNDETERMINED], object)
         for batch in slices(batches, text):
             texts = [t or "" for t in batch.column(text).to_pylist()]
-            logs = scores(texts, known.log_prob) + known.log_prior
+            likely = scores(texts, known.log_prob)
+            logs = likely + known.log_prior
             best = logs.argmax(axis=1)
+            sizes = len(ORDERS) * np.array([len(t) + 3 for t in texts])
+            fit = likely[np.arange(len(best)), best] / sizes - known.expected[best]
             sure = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
             lettered = np.array([LETTER.search(t) is not None for t in texts])
             yield with_columns(
                 batch,
                 lang_pred=pa.array(names[np.where(lettered, best, len(names) - 1)], pa.string()),
                 score=pa.array(np.where(lettered, sure, 0.0)),
+                fit=pa.array(np.where(lettered, fit, 0.0)),
             )
 
     return docs.mapInArrow(predict, schema)
