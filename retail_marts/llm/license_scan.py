@@ -3,7 +3,8 @@
 All templates share one generalised suffix automaton over their words. A text
 is streamed through it, which yields the longest template passage ending at
 each word. Long matches are chained, in the template's order, into spans; a
-template whose words a span covers well enough labels the text.
+template whose words a span covers well enough labels the text, if the words
+that tell licences apart are the same in both.
 """
 
 from __future__ import annotations
@@ -22,8 +23,33 @@ WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(rang
 #: Phrases that are counted and labelled wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Well-known licence notices, in part by their opening words.
+#: The whole text of short licences, without the copyright line.
+MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"),
+to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+IN THE SOFTWARE.
+"""
+ISC = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+"""
+
+#: Words that tell similar licences apart: a span must have the same ones as its template.
+TELLING = frozenset("1 2 3 4 affero apache eclipse lesser library mozilla nc nd noncommercial noderivatives noderivs sa sharealike".split())
+
+#: Licences and well-known notices that name them, some by their opening words.
 TEMPLATES = [
+    ("mit", MIT),
+    ("isc", ISC),
     ("mit", "released under the MIT License"),
     ("mit", "licensed under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction"),
@@ -32,10 +58,20 @@ TEMPLATES = [
     ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
     ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("lgpl-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("lgpl-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("epl-2.0", "licensed under the Eclipse Public License, version 2.0"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("cc-by-nc-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
     ("cc-by-nc-4.0", "licensed under CC BY-NC 4.0"),
     ("cc-by-sa-4.0", "licensed under CC BY-SA 4.0"),
     ("cc-by-4.0", "licensed under CC BY 4.0"),
@@ -60,7 +96,9 @@ class TemplateAutomaton:
 
     def __init__(self, texts: list[str]):
         self.templates = [plain_words(t) for t in texts]
-        self.symbols = {w: k + 1 for k, w in enumerate(dict.fromkeys(w for t in self.templates for w in t))}  # 0 is any other word
+        self.symbols = {w: k + 1 for k, w in enumerate(dict.fromkeys(w for t in [*self.templates, sorted(TELLING)] for w in t))}  # 0 is any other word
+        self.telling = {self.symbols[w] for w in TELLING}
+        self.told = [self.telling.intersection(map(self.symbols.__getitem__, t)) for t in self.templates]
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.ends: list[set[tuple[int, int]]] = [set()]  # (template, words read) where the state's passages end
@@ -130,7 +168,7 @@ class TemplateAutomaton:
                     if new > 0 and at - length - template_at <= GAP and covered + new > best[3]:
                         best = (begin, end, at, covered + new)
                 chains[template] = [*near, best]
-                if best[3] >= COVERED * len(self.templates[template]):
+                if best[3] >= COVERED * len(self.templates[template]) and self.told[template] == self.telling.intersection(symbols[best[0] : end]):
                     found.append((template, best[0], end, best[3] / len(self.templates[template])))
         return found
 

@@ -22,19 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from retail_marts.llm.batches import slices
+from retail_marts.llm.byte_codec import PATTERN, codec
 
 WINDOW = 1024
 #: The id that ends each document.
 END = 0
 #: The byte-level vocabulary's own special string and its id.
 SPECIAL = {"<|endoftext|>": 50256}
-#: How the byte-level vocabulary splits text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space longer than this overflows the library's matcher; such texts go through the codec that has no such limit.
+LONGEST_BLANK = 300_000
 #: Steps of the least squares solver.
 STEPS = 30
 #: A window counts as filled once less than this part of it is empty.
@@ -50,6 +52,17 @@ def byte_tokenizer(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+def token_ids(tokenizer: tiktoken.Encoding, ranks_file: str, text: str) -> list[int]:
+    """The ids of a text of any kind; special strings inside it are recognised."""
+    if len(text) <= LONGEST_BLANK or not regex.search(r"\s{%d}" % LONGEST_BLANK, text):
+        return tokenizer.encode(text, allowed_special="all")
+    (string, special), = SPECIAL.items()
+    found = []
+    for part in text.split(string):
+        found += [special, *np.frombuffer(codec(ranks_file).encode(part), "<u4").tolist()]
+    return found[1:]
+
+
 def fills(present: np.ndarray, window: int) -> np.ndarray:
     """All pairs and triples of the lengths in ``present`` that sum to ``window``; pairs have a 0 first."""
     known = np.zeros(window + 1, bool)
@@ -147,7 +160,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> Da
         for batch in slices(batches, "text"):
             names.append(batch.column("doc_id").cast(pa.int64()))
             for text in batch.column("text").to_pylist():
-                ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), END], "<u4")
+                ids = np.array([*token_ids(tokenizer, ranks_file, text or ""), END], "<u4")
                 full = len(ids) // window * window
                 whole += [(rows, start, window, zlib.crc32(ids[start : start + window]), len(ids)) for start in range(0, full, window)]
                 if full < len(ids):

@@ -3,8 +3,7 @@
 Common words occur everywhere in running text, so the chains that they anchor
 sample a text evenly and survive edits elsewhere. A fingerprint is the set of
 a text's chains, kept as sorted 32-bit hashes. Fingerprints are compared by
-Jaccard similarity; sets whose sizes alone rule a threshold out are never
-compared.
+Jaccard similarity, within a row or with the row that follows.
 """
 
 from __future__ import annotations
@@ -90,12 +89,45 @@ def fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
             new = {}
             for text, name in columns.items():
                 found = signatures([t or "" for t in batch.column(text).to_pylist()])
-                new[name] = pa.array([base64.b64encode(x.tobytes()).decode() for x in found], pa.string())
+                new[name] = encoded(found)
             yield with_columns(batch, **new)
 
     return docs.mapInArrow(run, schema)
 
 
+def encoded(found: list[np.ndarray]) -> pa.Array:
+    return pa.array([base64.b64encode(x.tobytes()).decode() for x in found], pa.string())
+
+
+def compare_in_order(docs: DataFrame, text: str, other: str) -> DataFrame:
+    """Fingerprint two texts of every row, and compare them and the first text with that of the row that follows.
+
+    Replaces both texts by fingerprint, other_fingerprint, near_other and
+    near_next. Rows follow each other as they are sorted within partitions; the
+    last one of a partition has no near_next. Null texts count as empty.
+    """
+    kept = [f for f in docs.schema.fields if f.name not in (text, other)]
+    new = "fingerprint string, other_fingerprint string, near_other double, near_next double"
+    schema = T.StructType([*kept, *T.StructType.fromDDL(new).fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, last = None, None  # a part without its last near_next, and that row's signature
+        for batch in slices(batches, text):
+            own, others = (signatures([t or "" for t in batch.column(c).to_pylist()]) for c in (text, other))
+            if waiting:
+                yield finished(*waiting, jaccard(last, own[0]))
+            near = [jaccard(a, b) for a, b in zip(own, own[1:])]
+            columns = {"fingerprint": encoded(own), "other_fingerprint": encoded(others), "near_other": pa.array(map(jaccard, own, others), pa.float64())}
+            waiting, last = (with_columns(batch.select([f.name for f in kept]), **columns), near), own[-1]
+        if waiting:
+            yield finished(*waiting, None)
+
+    def finished(batch: pa.RecordBatch, near: list[float], after: float | None) -> pa.RecordBatch:
+        return with_columns(batch, near_next=pa.array([*near, after], pa.float64()))
+
+    return docs.mapInArrow(run, schema)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Jaccard similarity of two fingerprint columns; null counts as empty."""
 
