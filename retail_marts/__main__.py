@@ -45,6 +45,10 @@ REPORTS = (
     "freight_share_by_category",
     "payment_type_by_state",
     "seller_handover",
+    "customer_rfm",
+    "products_bought_together",
+    "order_stage_durations",
+    "raw_reference_audit",
 )
 
 
