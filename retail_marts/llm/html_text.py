@@ -4,9 +4,11 @@ Each page is cut into blocks, and every element's subtree is hashed. Spark
 counts how many different pages of a host have each hash, and blocks inside
 subtrees that several share are deleted. Elements that the markup itself declares
 to be menus, headers, footers, sidebars, notices, adverts, forms or comments go in
-any case, unless they are around the article. Where the markup names the article,
-most of its text stays: if more than half recurs, the pages are versions of one
-text, not a template.
+any case, unless they are around the article. Inside the article that the markup
+names, texts may quote each other, so recurring is not enough: a line is template
+there only if the site puts it at the same place of its articles, counted from
+their start or end. If more than half of an article recurs, the pages are versions
+of one text, not a template.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, compress
 
 import pyarrow as pa
@@ -24,8 +27,10 @@ from pyspark.sql import functions as F
 from retail_marts.llm.batches import slices
 from retail_marts.llm.components import stored
 
-#: A subtree is template if at least so many pages of its host have it; inside an article, where texts may quote each other, so many.
+#: A subtree is template if at least so many pages of its host have it; inside an article, so many at the same place.
 TEMPLATE_PAGES, ARTICLE_TEMPLATE_PAGES = 5, 20
+#: The places of a subtree are the same if those at these two parts of all its places in order are.
+SAME_PLACE = (0.05, 0.95)
 #: A subtree with more than this part of a page's text isn't template, nor is more than this part of an article.
 LARGEST_TEMPLATE = 0.5
 
@@ -42,23 +47,38 @@ DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies footer header masthead menu modal nav navbar navigation "
     "newsletter notice popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar "
     "ad-banner ad-container ad-slot comment-list comments-area comments-section cookie-banner cookie-notice main-menu main-nav nav-menu newsletter-signup "
-    "related-articles related-posts share-buttons sidebar-left sidebar-right site-footer site-header site-nav social-links social-share".split()
+    "related-articles related-posts share-buttons sidebar-left sidebar-right site-footer site-header site-nav social-links social-share complementary contentinfo".split()
 )
+#: Names put together from several words say so too if they end with one of these, as user-comments does.
+DROPPED_ENDINGS = frozenset("ad ads advert adverts advertisement advertising breadcrumbs comment comments newsletter sidebar sponsored".split())
+#: Words that make such a name a remark on the element instead.
+REMARKS = frozenset("has hide is no not show with without".split())
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 ARTICLE = frozenset(["article", "main"])
 #: Elements whose names say nothing against them.
 NEVER_DROPPED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open one of the same kind.
 CLOSES_ITSELF = frozenset("dd dt li option p td th tr".split())
 
+#: The subtrees of a page, with the blocks between each and the start and end of the article.
+PLACED = pa.list_(pa.struct([("subtree", pa.int64()), ("before", pa.int32()), ("after", pa.int32())]))
+
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>""",
+    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:"[^"<]*"|'[^'<]*'|"[^"]*"(?=[\s/>])|'[^']*'(?=[\s/>])|[^'">])*+(?=>)|[^>]*)>""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
+@lru_cache(10_000)
+def dropped_name(name: str) -> bool:
+    """Whether a name in class, id or role says that the element is beside the main text."""
+    parts = [x.lower() for x in NAME_PARTS.findall(name)]
+    return name.lower() in DROPPED_NAMES or (bool(parts) and parts[-1] in DROPPED_ENDINGS and REMARKS.isdisjoint(parts))
+
+
 def named_dropped(attributes: str) -> bool:
-    return any(not DROPPED_NAMES.isdisjoint("".join(x or "" for x in m.groups()).lower().split()) for m in NAMES.finditer(attributes))
+    return any(dropped_name(name) for m in NAMES.finditer(attributes) for name in "".join(x or "" for x in m.groups()).split())
 
 
 def blocks(page: str) -> tuple[list[str], list[tuple[int, int, str]], range]:
@@ -144,14 +164,13 @@ def subtrees(lines: list[str], elements: list[tuple[int, int, str]]) -> Iterator
             yield xxhash.xxh64_intdigest("\n".join([tag, *lines[start:end]])) - (1 << 63), start, end
 
 
-def main_text(page: str, shared: dict[int, int]) -> str:
-    """The page's text without template; ``shared`` says how many pages have each subtree that several have."""
+def main_text(page: str, shared: dict[int, bool]) -> str:
+    """The page's text without template; ``shared`` has the recurring subtrees, and whether they are template inside articles too."""
     lines, elements, article = blocks(page)
     if shared:
         deleted: set[int] = set()
         for digest, start, end in subtrees(lines, elements):
-            inside = article.start <= start and end <= article.stop
-            if shared.get(digest, 0) >= (ARTICLE_TEMPLATE_PAGES if inside else TEMPLATE_PAGES):
+            if shared.get(digest, False) or (digest in shared and not (article.start <= start and end <= article.stop)):
                 deleted.update(range(start, end))
         own = deleted.intersection(article)
         if sum(len(lines[k]) for k in own) > LARGEST_TEMPLATE * sum(len(lines[k]) for k in article):
@@ -171,10 +190,11 @@ def extract(pages: DataFrame) -> DataFrame:
         for batch in slices(batches, "html"):
             contents, found = [], []
             for page in batch.column("html").to_pylist():
-                lines, elements, _ = blocks(page or "")
+                lines, elements, article = blocks(page or "")
                 contents.append(xxhash.xxh64_intdigest("\n".join(lines)) - (1 << 63))
-                found.append(list({digest for digest, _, _ in subtrees(lines, elements)}))
-            yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"), "content": pa.array(contents, pa.int64()), "subtrees": pa.array(found, pa.list_(pa.int64()))})
+                places = {digest: (start - article.start, article.stop - end) for digest, start, end in subtrees(lines, elements)}
+                found.append([{"subtree": digest, "before": before, "after": after} for digest, (before, after) in places.items()])
+            yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"), "content": pa.array(contents, pa.int64()), "subtrees": pa.array(found, PLACED)})
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
@@ -183,11 +203,15 @@ def extract(pages: DataFrame) -> DataFrame:
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("page"))
-    found = stored(rows.select("host", "page", "html").mapInArrow(find, "host string, page long, content long, subtrees array<long>"), "subtrees")
-    each = found.select("host", "page", "content", F.explode("subtrees").alias("subtree"))
+    found = stored(rows.select("host", "page", "html").mapInArrow(find, "host string, page long, content long, subtrees array<struct<subtree: long, before: int, after: int>>"), "subtrees")
+    each = found.select("host", "page", "content", F.inline("subtrees"))
     # copies of a page count once
-    recurring = each.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    of_page = F.map_from_entries(F.collect_set(F.struct("subtree", "n"))).alias("shared")
+    once = each.groupBy("host", "subtree", "content").agg(F.min("before").alias("before"), F.min("after").alias("after"))
+    ends = [F.percentile(side, [*SAME_PLACE]) for side in ("before", "after")]
+    steady = (ends[0][0] == ends[0][1]) | (ends[1][0] == ends[1][1])
+    counted = once.groupBy("host", "subtree").agg(F.count("*").alias("n"), steady.alias("steady")).where(F.col("n") >= TEMPLATE_PAGES)
+    recurring = counted.select("host", "subtree", (F.col("steady") & (F.col("n") >= ARTICLE_TEMPLATE_PAGES)).alias("anywhere"))
+    of_page = F.map_from_entries(F.collect_set(F.struct("subtree", "anywhere"))).alias("shared")
     shared = each.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(of_page)
     # hashed, so that the pages are neither sorted nor spilled
     cleaned = rows.join(shared.hint("shuffle_hash"), ["host", "page"], "left").select("page_id", "url", "html", "shared").mapInArrow(clean, "page_id long, url string, text string")

@@ -101,6 +101,29 @@ def test_template_inside_articles_goes(spark):
     assert page_texts(spark, [mentioned.format(k) for k in range(8)])[3] == "story 3 is 3 and it goes on for a while"
 
 
+def test_articles_keep_sentences_that_others_have_too(spark):
+    pages = []
+    for k in range(60):
+        own = [f"<p>paragraph {n} of story {k}, which goes on for a while</p>" for n in range(2 + k % 5)]
+        own.insert(k % len(own), "<p>Nobody knew.</p>")
+        pages.append(f"<article>{''.join(own)}<p>Tell your friends</p></article>")
+    for text in page_texts(spark, pages):
+        assert "Nobody knew." in text and "Tell your friends" not in text
+
+
+def test_compound_names_and_broken_attributes(spark):
+    text = "the main text of this page, which is longer than the rest"
+    pages = [
+        f"<article><p>{text}</p><div class='user-comments'>so true</div><section id='readerComments'>no</section></article>",
+        f"<p>{text}</p><div class='top advertising'>buy</div><div class='page_ads'>buy</div>",
+        f"<div class='page-with-comments'>{text}</div>",
+        f'<p title="it>{text}</p><p class="x">and more</p>',
+        f'<p title="it>{text}',
+        f"<p title='a > b'class=x>{text}<p title='a > b'>and more",
+    ]
+    assert page_texts(spark, pages) == [text, text, text, f"{text}\n\nand more", text, f"{text}\n\nand more"]
+
+
 def test_versions_of_an_article_keep_their_text(spark):
     version = "<article><p>{0}</p><p>the first part</p><p>the second part</p><p>the third part</p></article>"
     assert page_texts(spark, [version.format(k) for k in range(25)])[7] == "7\n\nthe first part\n\nthe second part\n\nthe third part"
