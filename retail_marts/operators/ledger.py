@@ -58,7 +58,7 @@ def items_without_key(raw_order_items: DataFrame) -> DataFrame:
     return raw_order_items.where(~has_key(*ITEM_KEY))
 
 
-def _look_up(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Add the parents' columns by a key that is unique among them; rows without a parent stay."""
     keyed = rows.withColumn("_key", spread_null_key(key, *ITEM_KEY))
     return keyed.join(parents.withColumnRenamed(key, "_key"), "_key", "left").drop("_key")
@@ -71,7 +71,7 @@ def customer_items(raw: dict) -> DataFrame:
         "order_id", "customer_id", F.col("purchase_ts").cast("date").alias("order_date"), "order_status", "delivery_days"
     )
     customers = one_per_key(raw["customers"], "customer_id").select("customer_id", "customer_unique_id", "customer_state")
-    return _look_up(items.join(orders, "order_id", "left"), customers, "customer_id")
+    return look_up(items.join(orders, "order_id", "left"), customers, "customer_id")
 
 
 def item_ledger(raw: dict) -> DataFrame:
@@ -82,4 +82,4 @@ def item_ledger(raw: dict) -> DataFrame:
     """
     products = staging.stg_products(one_per_key(raw["products"], "product_id"))
     sellers = one_per_key(raw["sellers"], "seller_id").select("seller_id", "seller_state")
-    return _look_up(_look_up(customer_items(raw), products, "product_id"), sellers, "seller_id").select(*LEDGER_COLUMNS)
+    return look_up(look_up(customer_items(raw), products, "product_id"), sellers, "seller_id").select(*LEDGER_COLUMNS)

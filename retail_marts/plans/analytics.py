@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.keys import spread_null_key
-from retail_marts.operators import approx, behaviour, ledger, quality, reports, staging, star
+from retail_marts.operators import approx, behaviour, ledger, outlook, quality, reports, staging, star
 from retail_marts.operators.reports import JUNE_2017
 from retail_marts.plans.models import StarModels
 from retail_marts.schemas import DATASETS
 from retail_marts.sources.raw import RawTables
+from retail_marts.sources.scratch import fresh_folder
 
 
 def models(spark: SparkSession, raw_dir: str) -> StarModels:
@@ -342,3 +343,33 @@ def raw_reference_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# -- what is still to come ----------------------------------------------------------
+
+
+def instalment_cash_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Money that arrives in each month, past and coming, when payments are made in monthly instalments."""
+    raw = RawTables(spark, raw_dir)
+    return outlook.instalment_cash_flow(ledger.one_per_key(raw["payments"], "order_id", "payment_sequential"), ledger.one_per_key(raw["orders"], "order_id"))
+
+
+def order_backlog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders on their way and overdue, for each customer state and day."""
+    raw = RawTables(spark, raw_dir)
+    return outlook.order_backlog(ledger.one_per_key(raw["orders"], "order_id"), ledger.one_per_key(raw["customers"], "customer_id"))
+
+
+def late_delivery_risk(spark: SparkSession, raw_dir: str, cutoff: str = "2018-07-01", model_path: str | None = None) -> DataFrame:
+    """How likely each order bought on or after the cutoff is to arrive late, learned from the orders before it.
+
+    The model is stored at ``model_path`` (by default a new folder under the
+    session's shared one) and can be loaded to score later orders.
+    """
+    raw = RawTables(spark, raw_dir)
+    parents = (ledger.one_per_key(raw[name], key) for name, key in (("products", "product_id"), ("sellers", "seller_id"), ("customers", "customer_id")))
+    rows = outlook.purchase_features(ledger.one_per_key(raw["orders"], "order_id"), ledger.one_per_key(raw["order_items"], *ledger.ITEM_KEY), *parents)
+    model = outlook.fit_late_risk(rows, cutoff)
+    if model:
+        model.save(model_path or fresh_folder(spark, "late-risk"))
+    return outlook.late_risk(rows.where(F.col("order_purchase_timestamp") >= F.lit(cutoff).cast("date")), model)

@@ -462,3 +462,43 @@ FROM raw_{child}"""
         ("payments", "order_id", "raw_orders"),
     )
 )
+
+INSTALMENT_CASH_FLOW_SQL = LEDGER_CTES + """
+, counted_payments AS (
+  SELECT * FROM raw_payments WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY
+    (payment_type IS NULL)::INT + (payment_installments IS NULL)::INT + (payment_value IS NULL)::INT,
+    payment_type NULLS LAST, payment_installments NULLS LAST, payment_value NULLS LAST) = 1
+), paid AS (
+  SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS bought, payment_type,
+         CAST(round(payment_value * 100) AS BIGINT) AS cents,
+         CASE WHEN payment_installments BETWEEN 1 AND 99 THEN payment_installments ELSE 1 END AS n
+  FROM counted_payments JOIN counted_orders USING (order_id)
+  WHERE payment_value IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+), due AS (
+  SELECT bought, payment_type, cents, n, unnest(range(n)) AS later FROM paid
+)
+SELECT CAST(year(bought + to_months(CAST(later AS INTEGER))) AS INTEGER) AS year,
+       CAST(month(bought + to_months(CAST(later AS INTEGER))) AS INTEGER) AS month, payment_type, count(*) AS instalments,
+       CAST(sum(cents // n + CASE WHEN later = 0 THEN cents % n ELSE 0 END) AS DOUBLE) / 100 AS amount
+FROM due GROUP BY 1, 2, 3
+"""
+
+ORDER_BACKLOG_SQL = LEDGER_CTES + """
+, known AS (
+  SELECT customer_state, CAST(order_purchase_timestamp AS DATE) AS placed, CAST(order_estimated_delivery_date AS DATE) AS promised,
+         CASE WHEN order_delivered_customer_date IS NOT NULL
+              THEN greatest(CAST(order_delivered_customer_date AS DATE), CAST(order_purchase_timestamp AS DATE)) END AS arrived
+  FROM counted_orders LEFT JOIN counted_customers USING (customer_id)
+  WHERE order_purchase_timestamp IS NOT NULL
+    AND (order_delivered_customer_date IS NOT NULL
+         OR coalesce(lower(trim(order_status)), '') NOT IN ('delivered', 'canceled', 'unavailable'))
+), days AS (
+  SELECT DISTINCT customer_state, CAST(day AS DATE) AS day
+  FROM known, (SELECT unnest(generate_series(min(placed), max(placed), INTERVAL 1 DAY)) AS day FROM known)
+)
+SELECT d.customer_state, d.day, count(*) FILTER (placed = day) AS placed, count(*) FILTER (arrived = day) AS delivered,
+       count(*) FILTER (placed <= day AND (arrived IS NULL OR arrived > day)) AS still_open,
+       count(*) FILTER (placed <= day AND (arrived IS NULL OR arrived > day) AND promised < day) AS overdue
+FROM days d JOIN known k ON d.customer_state IS NOT DISTINCT FROM k.customer_state GROUP BY 1, 2
+"""
