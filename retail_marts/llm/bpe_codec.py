@@ -4,12 +4,13 @@ The longest tokens that match from the left are usually the ones that merging
 would give. They are exactly those if no merge could ever have crossed a border
 between two of them, which depends on the two tokens alone. That test runs in
 numpy over all distinct adjacent pairs of a batch; words with a failing pair
-are merged step by step.
+are merged step by step, very long ones by a queue of their merges.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 from collections.abc import Iterator
 
@@ -23,6 +24,8 @@ from retail_marts.llm.batches import slices, words
 
 #: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Words with more characters are merged by themselves, as a step for all words at once takes time for each of their characters.
+LONG_WORD = 500
 #: Later than any merge.
 NEVER = np.int64(1 << 40)
 SAME_BYTES = bytes(range(256))
@@ -56,6 +59,7 @@ class BpeCodec:
         self.longest: dict[str, int] = {}  # the longest inner token that starts with these three characters
         for token in self.inner:
             self.longest[token[:3]] = max(len(token), self.longest.get(token[:3], 0))
+        self.longest_last = max(map(len, self.last))
         size = self.size = max(self.tokens) + 1
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         self.born = np.full(size, -1, np.int64)  # the merge that makes a token; -1 for single symbols
@@ -115,7 +119,7 @@ class BpeCodec:
         found, at, end = [], 0, len(word)
         last, inner, longest = self.last, self.inner, self.longest
         while at < end:
-            if (token := last.get(word[at:])) is not None:
+            if end - at <= self.longest_last and (token := last.get(word[at:])) is not None:
                 found.append(token)
                 return found
             for stop in range(min(end - 1, at + longest.get(word[at : at + 3], 2)), at, -1):
@@ -162,6 +166,29 @@ class BpeCodec:
             rank[near] = ranks(near)
         return done
 
+    def merge_long(self, word: str) -> list[int]:
+        """Exact merging of one word; the time hardly grows faster than its length."""
+        ids = [*map(self.vocab.__getitem__, word[:-1]), self.vocab[word[-1] + self.suffix]]
+        before, after = [*range(-1, len(ids) - 1)], [*range(1, len(ids) + 1)]
+        ids.append(-1)  # what follows the word merges with nothing
+        none = (NEVER, -1)
+        queue = [(rank, at) for at in range(len(ids) - 1) if (rank := self.merges.get((ids[at], ids[at + 1]), none)[0]) < NEVER]
+        heapq.heapify(queue)
+        while queue:
+            rank, at = heapq.heappop(queue)
+            used = after[at]
+            now, made = self.merges.get((ids[at], ids[used]), none)
+            if now != rank:  # one of the two was merged otherwise since
+                continue
+            ids[at], ids[used] = made, -1
+            after[at] = after[used]
+            if after[at] < len(before):
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and (rank := self.merges.get((ids[left], ids[after[left]]), none)[0]) < NEVER:
+                    heapq.heappush(queue, (rank, left))
+        return [token for token in ids if token >= 0]
+
     def encode_words(self, found: list[str]) -> list[list[int]]:
         """The ids of words written in the vocabulary's byte letters."""
         guesses = [self.guess(w) for w in found]
@@ -174,6 +201,10 @@ class BpeCodec:
         failed[owner[1:][inside][~self.apart(pairs // self.size, pairs % self.size)[which]]] = True
         failed[owner[~self.whole[flat]]] = True
         failed = np.flatnonzero(failed).tolist()
+        for k in failed:
+            if len(found[k]) > LONG_WORD:
+                guesses[k] = self.merge_long(found[k])
+        failed = [k for k in failed if len(found[k]) <= LONG_WORD]
         for k, ids in zip(failed, self.merge([found[k] for k in failed]), strict=True):
             guesses[k] = ids
         return guesses

@@ -209,6 +209,14 @@ def test_word_vocabulary_ids_and_decoding(docs, texts):
     assert ordered(map(tuple, bpe_codec.round_trips(docs, path).collect())) == ordered((i, *plain(t)) for i, t in texts)
 
 
+def test_very_long_words():
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    codec, library, rng = bpe_codec.BpeCodec(path), Tokenizer.from_file(path), random.Random(8)
+    given = ["".join(rng.choices(letters, k=n)) for letters in ("a", "ab", "thein", "abcdefghijklmnopqrstuvwxyz", "aé日") for n in (501, 1000, 5001)]
+    given.append("".join(rng.choices("etaoinshrdlu", k=1_000_000)))  # would take hours if the time grew with the square
+    assert codec.encode(given) == [e.ids for e in library.encode_batch(given, add_special_tokens=False)]
+
+
 def test_token_counts(docs, texts):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     library, given = sentencepiece.SentencePieceProcessor(model_file=path), random_texts()
