@@ -103,11 +103,13 @@ def start(
     files_per_batch: int | None = None,
     processing_time: str = "1 minute",
     warehouse: Warehouse | None = None,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting one dataset folder of the stage, into ``warehouse`` as well if given.
 
     ``available_now`` processes every file present at start (in batches of
-    ``files_per_batch``) and stops; otherwise the query keeps running and picks
+    ``files_per_batch``, or of as many files as hold ``bytes_per_batch``) and
+    stops; otherwise the query keeps running and picks
     up new files every ``processing_time``.
     """
     # every file counts however old its modification time (the source's
@@ -115,6 +117,8 @@ def start(
     reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     lines = text_with_origin(reader.load(f"{stage_root.rstrip('/')}/{dataset}"))
     writer = (
         lines.writeStream.queryName(f"ingest_{dataset}_{abs(hash(target)) % 10**8}")

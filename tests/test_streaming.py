@@ -120,6 +120,33 @@ def test_fact_stream_on_rocksdb_state(spark, scratch):
     assert_same_rows([tuple(r) for r in fact_stream.read_fact(spark, fact_dir).collect()], [tuple(r) for r in batch_fact.collect()])
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    root = os.path.join(scratch, "stage")
+    _stage(root, 3)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    wh.create_namespaces()
+    streamed = fact_stream.run_to_completion(spark, root, os.path.join(scratch, "stream"), wh)
+    # two files of items and three of orders: one batch for the items, one for the orders
+    assert spark.sql(f"SHOW PARTITIONS {wh.qualified('marts', 'fact_orders')}").count() == 2
+    loaded = _batch_load(spark, root, scratch)
+    batch_fact = analytics.StarModels(spark, {"orders": loaded.raw("orders"), "order_items": loaded.raw("order_items")}).fact
+    assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch_fact.collect()])
+
+
+def test_batches_by_size_take_every_file_once(spark, scratch):
+    root, target = os.path.join(scratch, "stage"), os.path.join(scratch, "stream")
+    _stage(root, 3)
+    for ds in ("order_items", "orders"):
+        stage_ingest.start(spark, root, target, ds, available_now=True, bytes_per_batch=1).awaitTermination()
+    # the smallest size still takes one file at a time
+    assert len(os.listdir(os.path.join(target, "order_items"))) == 2 and len(os.listdir(os.path.join(target, "orders"))) == 3
+    fact_dir = os.path.join(scratch, "fact")
+    fact_stream.start(spark, target, fact_dir, bytes_per_batch=1).awaitTermination()
+    loaded = _batch_load(spark, root, scratch)
+    batch_fact = analytics.StarModels(spark, {"orders": loaded.raw("orders"), "order_items": loaded.raw("order_items")}).fact
+    assert_same_rows([tuple(r) for r in fact_stream.read_fact(spark, fact_dir).collect()], [tuple(r) for r in batch_fact.collect()])
+
+
 def test_live_trend_keeps_at_most_two_versions(spark, scratch, sf001):
     fact = analytics.models(spark, sf001).fact
     source = os.path.join(scratch, "fact")
