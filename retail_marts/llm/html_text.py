@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, compress
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.llm.batches import slices
+from retail_marts.llm.batches import SLICE_BYTES, slices
 from retail_marts.llm.components import stored
 
 #: A subtree is template if at least so many pages of its host have it; inside an article, so many at the same place.
@@ -164,19 +165,20 @@ def subtrees(lines: list[str], elements: list[tuple[int, int, str]]) -> Iterator
             yield xxhash.xxh64_intdigest("\n".join([tag, *lines[start:end]])) - (1 << 63), start, end
 
 
-def main_text(page: str, shared: dict[int, bool]) -> str:
-    """The page's text without template; ``shared`` has the recurring subtrees, and whether they are template inside articles too."""
-    lines, elements, article = blocks(page)
-    if shared:
-        deleted: set[int] = set()
-        for digest, start, end in subtrees(lines, elements):
-            if shared.get(digest, False) or (digest in shared and not (article.start <= start and end <= article.stop)):
-                deleted.update(range(start, end))
-        own = deleted.intersection(article)
-        if sum(len(lines[k]) for k in own) > LARGEST_TEMPLATE * sum(len(lines[k]) for k in article):
-            deleted -= own
-        lines = [line for k, line in enumerate(lines) if k not in deleted]
-    return "\n\n".join(lines)
+def without_template(lines: list[str], elements: list[tuple[int, int, int]], article: range, shared: dict[int, bool]) -> list[str]:
+    """A page's blocks without template.
+
+    ``elements`` has the hash and blocks of each subtree; ``shared`` has the
+    recurring ones, and whether they are template inside articles too.
+    """
+    deleted: set[int] = set()
+    for digest, start, end in elements:
+        if shared.get(digest, False) or (digest in shared and not (article.start <= start and end <= article.stop)):
+            deleted.update(range(start, end))
+    own = deleted.intersection(article)
+    if sum(len(lines[k]) for k in own) > LARGEST_TEMPLATE * sum(len(lines[k]) for k in article):
+        deleted -= own
+    return [line for k, line in enumerate(lines) if k not in deleted]
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -196,10 +198,32 @@ def extract(pages: DataFrame) -> DataFrame:
                 found.append([{"subtree": digest, "before": before, "after": after} for digest, (before, after) in places.items()])
             yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"), "content": pa.array(contents, pa.int64()), "subtrees": pa.array(found, PLACED)})
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            texts = [main_text(page or "", dict(shared or ())) for page, shared in zip(batch.column("html").to_pylist(), batch.column("shared").to_pylist(), strict=True)]
-            yield pa.record_batch({"page_id": batch.column("page_id").cast(pa.int64()), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
+            texts, found, articles = [], [], []
+            for page in batch.column("html").to_pylist():
+                lines, elements, article = blocks(page or "")
+                # no block has a line break; the shuffle alone compresses texts by much less
+                texts.append(zlib.compress("\n".join(lines).encode(), 1))
+                found.append([number for element in subtrees(lines, elements) for number in element])
+                articles.append([article.start, article.stop])
+            columns = {name: batch.column(name) for name in ("url", "host", "page")}
+            yield pa.record_batch({"page_id": batch.column("page_id").cast(pa.int64()), **columns, "blocks": pa.array(texts, pa.binary()), "subtrees": pa.array(found, pa.list_(pa.int64())), "article": pa.array(articles, pa.list_(pa.int32()))})
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, size, start = [], 0, 0
+            for end, row in enumerate(zip(*(batch.column(name) for name in ("blocks", "subtrees", "article", "shared")), strict=True), 1):
+                text, found, article, shared = (value.as_py() for value in row)
+                lines = zlib.decompress(text).decode().split("\n")
+                if shared:
+                    lines = without_template(lines, list(zip(found[::3], found[1::3], found[2::3], strict=True)), range(*article), dict(shared))
+                texts.append("\n\n".join(lines))
+                size += len(texts[-1])
+                if size >= SLICE_BYTES or end == batch.num_rows:
+                    done = batch.slice(start, end - start)
+                    yield pa.record_batch({"page_id": done.column("page_id"), "url": done.column("url"), "text": pa.array(texts, pa.string())})
+                    texts, size, start = [], 0, end
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("page"))
@@ -213,6 +237,7 @@ def extract(pages: DataFrame) -> DataFrame:
     recurring = counted.select("host", "subtree", (F.col("steady") & (F.col("n") >= ARTICLE_TEMPLATE_PAGES)).alias("anywhere"))
     of_page = F.map_from_entries(F.collect_set(F.struct("subtree", "anywhere"))).alias("shared")
     shared = each.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(of_page)
-    # hashed, so that the pages are neither sorted nor spilled
-    cleaned = rows.join(shared.hint("shuffle_hash"), ["host", "page"], "left").select("page_id", "url", "html", "shared").mapInArrow(clean, "page_id long, url string, text string")
+    # only the blocks move to their templates, not the markup; hashed, so that they are neither sorted nor spilled
+    texts = rows.mapInArrow(read, "page_id long, url string, host string, page long, blocks binary, subtrees array<long>, article array<int>")
+    cleaned = texts.join(shared.hint("shuffle_hash"), ["host", "page"], "left").drop("host", "page").mapInArrow(clean, "page_id long, url string, text string")
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))

@@ -129,6 +129,14 @@ def test_versions_of_an_article_keep_their_text(spark):
     assert page_texts(spark, [version.format(k) for k in range(25)])[7] == "7\n\nthe first part\n\nthe second part\n\nthe third part"
 
 
+def test_markup_of_pages_is_not_shuffled(spark, capsys):
+    pages = spark.createDataFrame([(1, "http://a.example/1", "<p>one</p>")], "page_id long, url string, html string")
+    html_text.extract(pages).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", capsys.readouterr().out)
+    assert any("page_id#" in columns for columns in shuffled)
+    assert not any("html#" in columns for columns in shuffled)
+
+
 def test_copied_pages_keep_their_text(spark):
     copied = "<div><p>the first part</p><p>the second part</p><p>the third part</p></div>"
     assert set(page_texts(spark, [copied] * 12)) == {"the first part\n\nthe second part\n\nthe third part"}
