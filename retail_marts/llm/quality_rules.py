@@ -112,7 +112,8 @@ def judge(docs: DataFrame, ratios: list[float], least: float = LEAST_RATIO) -> D
 
 
 def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judge every document; those labelled good and not toxic are the trusted ones."""
+    """Judge every document; those labelled good and not toxic are the trusted ones. The ratio stands last."""
     rows = docs.select("doc_id", "text")
     ratios = log_ratios(rows, labels.where("quality = 1 AND toxic = 0"))
-    return judge(rows, ratios).drop("text")
+    judged = judge(rows, ratios).drop("text")
+    return judged.select(*(name for name in judged.columns if name != "ratio"), "ratio")
