@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,16 +16,25 @@ SLICE_BYTES = 4 << 20
 LOWER_ASCII = bytes(range(256)).lower()
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of ``column``; one longer text stays whole."""
+def give_back() -> None:
+    """Return freed memory to the system. Spark uses a worker process for many tasks, and it would keep the most that any of them took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of ``column``; one longer text stays whole."""
+    give_back()
     for batch in batches:
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        groups = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
+        groups = np.cumsum(lengths, dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(groups, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
+    give_back()
 
 
 def words(texts: pa.Array, table: bytes = LOWER_ASCII) -> tuple[np.ndarray, np.ndarray, pa.Array]:

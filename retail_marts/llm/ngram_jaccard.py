@@ -40,6 +40,8 @@ SPEAKERS = 4
 SLOTS = 1 << 24
 #: N-grams multiplied at once in a block.
 COLUMNS = 4096
+#: Bytes of text whose n-grams are hashed at once; the arrays for it take more than twenty times as much.
+HASHED = 1 << 20
 
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -64,6 +66,14 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return found
 
 
+def met_twice(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that occur more than once, in order, and how often; sorts the array in place, as it may be large."""
+    ngrams.sort()
+    same = np.concatenate([[False], ngrams[1:] == ngrams[:-1], [False]])
+    first, last = np.flatnonzero(same[1:] & ~same[:-1]), np.flatnonzero(same[:-1] & ~same[1:])
+    return ngrams[first], last - first + 1
+
+
 def node_of(ngrams: np.ndarray) -> int:
     """The name of a set: a hash of all of it."""
     return xxhash.xxh64_intdigest(ngrams.tobytes(), len(ngrams) & 0xFFFF) - (1 << 63)
@@ -94,9 +104,9 @@ def frequent_ngrams(docs: DataFrame, n: int, percent: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for part in slices([batch], "text") for s in ngram_sets(part.column("text"), n)]
-            found, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-            yield pa.record_batch({"ngram": found[times > 1], "times": times[times > 1]})
+            sets = [np.concatenate(ngram_sets(part.column("text"), n)) for part in slices([batch], "text", HASHED)]
+            found, times = met_twice(np.concatenate([np.zeros(0, np.int64), *sets]))
+            yield pa.record_batch({"ngram": found, "times": times})
 
     total = F.sum("times").alias("times")
     first = docs.select("text").mapInArrow(count, "ngram long, times long").groupBy("ngram").agg(total).where(F.col("times") >= FREQUENT)
@@ -113,7 +123,7 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_hash = np.argsort(shared.value)
         hashes = shared.value[by_hash]
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", HASHED):
             sets, rarest = ngram_sets(batch.column("text"), n), []
             for own in sets:
                 at = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
@@ -284,7 +294,7 @@ def ngram_sets_of(docs: DataFrame, needed: np.ndarray, n: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(needed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", HASHED):
             sets = ngram_sets(batch.column("text"), n)
             nodes = np.array([node_of(s) for s in sets], np.int64)
             kept = np.flatnonzero(shared.value[slots(nodes)])

@@ -68,12 +68,10 @@ def fills(present: np.ndarray, window: int) -> np.ndarray:
     known = np.zeros(window + 1, bool)
     known[present] = True
     known[0] = True
-    first, second = np.meshgrid(np.flatnonzero(known), present, indexing="ij")
-    third = window - first - second
-    good = (first <= second) & (second <= third)
-    first, second, third = first[good], second[good], third[good]
-    there = known[third]
-    return np.stack([first[there], second[there], third[there]], axis=1)
+    smaller = np.flatnonzero(known)
+    third = window - smaller[:, None] - present
+    first, second = np.nonzero((smaller[:, None] <= present) & (present <= third) & known[third])
+    return np.stack([smaller[first], present[second], third[first, second]], axis=1)
 
 
 def repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
@@ -168,6 +166,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> Da
                 rows += 1
         if not rows:
             return
+        del batch, text  # packing needs only the ids
         placed = pack(np.array([len(r[3]) for r in rests], np.int64), window)
         parts = []
         for piece, start, length, _, _ in placed.tolist():
